@@ -36,4 +36,7 @@ WIDE_SELECT = ", ".join(
 WIDE = cols(WIDE_COLUMNS)
 
 # Usable responses: status 200 and a body that is wholly one JSON array.
-OK_SQL = "(status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'ARRAY')"
+OK_SQL = "(status = 200 AND COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false))"
+
+# Element count of a body that is valid JSON.
+LEN_SQL = "CASE WHEN json_valid(body) THEN json_array_length(body) END"
