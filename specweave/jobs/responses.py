@@ -20,8 +20,8 @@ def extract_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Responses once each (rows sharing response_id are copies), with the usable flag.
-_DEDUPED = "r AS (SELECT DISTINCT ON (response_id) * FROM api_responses ORDER BY response_id)"
-_RECORDS = f"""{_DEDUPED},
+DEDUPED_CTE = "r AS (SELECT DISTINCT ON (response_id) * FROM api_responses ORDER BY response_id)"
+RECORDS_CTE = f"""{DEDUPED_CTE},
 ok AS (SELECT * FROM r WHERE {OK_SQL}),
 e AS (SELECT ok.response_id, ok.run_id, ok.make, ok.year, ok.requested_at,
              CAST(je.key AS INTEGER) AS pos, je.value AS elem
@@ -40,7 +40,7 @@ def failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FAILED_RESPONSES_SQL = f"""
-WITH {_DEDUPED}
+WITH {DEDUPED_CTE}
 SELECT response_id, run_id, make, year, attempt, status,
        CASE WHEN status IS NULL THEN 'transport' WHEN status <> 200 THEN 'status' ELSE 'malformed' END AS reason
 FROM r WHERE NOT COALESCE({OK_SQL}, false)
@@ -53,7 +53,7 @@ def response_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RESPONSE_BATCH_SIZES_SQL = f"""
-WITH {_DEDUPED}
+WITH {DEDUPED_CTE}
 SELECT response_id, make, year, CAST({LEN_SQL} AS INTEGER) AS records
 FROM r WHERE {OK_SQL} AND {LEN_SQL} > 0
 """
@@ -64,16 +64,7 @@ def response_parse_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.parse_records(api_responses(spark, tables_dir))
 
 
-RESPONSE_PARSE_RECORDS_SQL = f"WITH {_RECORDS} SELECT response_id, pos, record FROM rec"
-
-
-def scripted_extract_records(responses: DataFrame) -> DataFrame:
-    return R.parse_records(responses, keep=("response_id", "make", "year")).select(
-        "response_id", "make", "year", "pos", "record"
-    )
-
-
-SCRIPTED_EXTRACT_LAND_RECORDS_SQL = f"WITH {_RECORDS} SELECT response_id, make, year, pos, record FROM rec"
+RESPONSE_PARSE_RECORDS_SQL = f"WITH {RECORDS_CTE} SELECT response_id, pos, record FROM rec"
 
 
 def first_records_per_make_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +73,7 @@ def first_records_per_make_year(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 FIRST_RECORDS_PER_MAKE_YEAR_SQL = f"""
-WITH {_RECORDS}
+WITH {RECORDS_CTE}
 SELECT make, year, response_id, pos, CAST(rank AS INTEGER) AS rank, record FROM (
   SELECT *, row_number() OVER (PARTITION BY make, year ORDER BY requested_at, response_id, pos) AS rank FROM rec)
 WHERE rank <= 30
@@ -100,7 +91,7 @@ def record_keys_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RECORD_KEYS_BY_MAKE_SQL = f"""
-WITH {_RECORDS},
+WITH {RECORDS_CTE},
 k AS (SELECT rec.make, rec.requested_at, unnest(map_keys(rec.record)) AS key FROM rec)
 SELECT make, key, count(*) AS records, min(requested_at) AS first_seen FROM k GROUP BY make, key
 """
@@ -112,7 +103,7 @@ def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RESPONSE_STATUS_SUMMARY_SQL = f"""
-WITH {_DEDUPED}, c AS (SELECT *, COALESCE({OK_SQL}, false) AS ok,
+WITH {DEDUPED_CTE}, c AS (SELECT *, COALESCE({OK_SQL}, false) AS ok,
   CASE WHEN COALESCE({OK_SQL}, false) THEN {LEN_SQL} END AS n FROM r)
 SELECT run_id, count(*) AS requests, count(*) FILTER (WHERE attempt > 1) AS retries,
        count(*) FILTER (WHERE ok) AS ok, count(*) FILTER (WHERE ok AND n = 0) AS empty,
@@ -141,7 +132,7 @@ def retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RETRY_OUTCOMES_SQL = f"""
-WITH {_DEDUPED}, c AS (SELECT *, COALESCE({OK_SQL}, false) AS ok FROM r)
+WITH {DEDUPED_CTE}, c AS (SELECT *, COALESCE({OK_SQL}, false) AS ok FROM r)
 SELECT COALESCE(f.status, -1) AS status, count(*) AS failures,
        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM c o WHERE o.ok AND o.run_id = f.run_id
            AND o.make = f.make AND o.year = f.year AND o.attempt > f.attempt)) AS rescued,
@@ -169,7 +160,7 @@ def extract_restart_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 EXTRACT_RESTART_CELLS_SQL = f"""
-WITH {_CELLS}, {_DEDUPED}
+WITH {_CELLS}, {DEDUPED_CTE}
 SELECT c.run_id, c.make, CAST(c.year AS INTEGER) AS year, count(r.response_id) AS attempts
 FROM cells c JOIN extract_runs x ON x.run_id = c.run_id AND x.finished_at IS NULL
 LEFT JOIN r ON r.run_id = c.run_id AND r.make = c.make AND r.year = c.year
@@ -184,7 +175,7 @@ def run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RUN_COMPLETENESS_SQL = f"""
-WITH {_CELLS}, {_DEDUPED},
+WITH {_CELLS}, {DEDUPED_CTE},
 ans AS (SELECT run_id, make, year, bool_or(COALESCE({OK_SQL}, false)) AS answered FROM r GROUP BY ALL),
 plan AS (SELECT c.run_id, count(*) AS planned, count(*) FILTER (WHERE a.answered) AS answered
          FROM cells c LEFT JOIN ans a USING (run_id, make, year) GROUP BY c.run_id),

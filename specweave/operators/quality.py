@@ -124,7 +124,7 @@ def weight_parse_errors(
     """Weight texts that are present but not a number of kilograms.
 
     One row per column and exact value: rows counts the distinct input rows (by ``key``)
-    holding it.  Only failing values reach the shuffle.
+    holding it, or all rows when ``key`` is empty.  Only failing values reach the shuffle.
     """
     pairs = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
@@ -132,7 +132,8 @@ def weight_parse_errors(
     vals = df.select(*key, pairs.alias("p")).select(*key, "p.column", "p.value")
     head = decimal_text(F.substring_index(F.col("value"), " kg", 1))
     bad = vals.filter(F.col("value").isNotNull() & (F.col("value") != "") & (head == ""))
-    return bad.groupBy("column", "value").agg(F.count_distinct(*key).alias("rows"))
+    rows = F.count_distinct(*key) if key else F.count(F.lit(1))
+    return bad.groupBy("column", "value").agg(rows.alias("rows"))
 
 
 def attribute_coverage(

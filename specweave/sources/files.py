@@ -43,7 +43,7 @@ def read_landed_arrays(
     if isinstance(partition_schema, str):
         partition_schema = T._parse_datatype_string(partition_schema)
     schema = T.StructType([T.StructField("value", T.StringType())] + partition_schema.fields)
-    files = spark.read.schema(schema).option("wholetext", True).text(path)
+    files = spark.read.schema(schema).text(path, wholetext=True)
     return files.select(
         *[f.name for f in partition_schema.fields], F.flatten(json_object_arrays("value")).alias("records")
     )
