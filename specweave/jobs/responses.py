@@ -147,11 +147,11 @@ def request_grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.planned_cells(extract_runs(spark, tables_dir))
 
 
-_CELLS = """cells AS (SELECT DISTINCT run_id, m AS make, y AS year FROM (
+CELLS_CTE = """cells AS (SELECT DISTINCT run_id, m AS make, y AS year FROM (
     SELECT run_id, unnest(makes) AS m, year_from, year_to FROM extract_runs) t,
     range(t.year_from, t.year_to + 1) AS g(y) WHERE m IS NOT NULL)"""
 
-REQUEST_GRID_CELLS_SQL = f"WITH {_CELLS} SELECT run_id, make, CAST(year AS INTEGER) AS year FROM cells"
+REQUEST_GRID_CELLS_SQL = f"WITH {CELLS_CTE} SELECT run_id, make, CAST(year AS INTEGER) AS year FROM cells"
 
 
 def extract_restart_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def extract_restart_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 EXTRACT_RESTART_CELLS_SQL = f"""
-WITH {_CELLS}, {DEDUPED_CTE}
+WITH {CELLS_CTE}, {DEDUPED_CTE}
 SELECT c.run_id, c.make, CAST(c.year AS INTEGER) AS year, count(r.response_id) AS attempts
 FROM cells c JOIN extract_runs x ON x.run_id = c.run_id AND x.finished_at IS NULL
 LEFT JOIN r ON r.run_id = c.run_id AND r.make = c.make AND r.year = c.year
@@ -175,7 +175,7 @@ def run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RUN_COMPLETENESS_SQL = f"""
-WITH {_CELLS}, {DEDUPED_CTE},
+WITH {CELLS_CTE}, {DEDUPED_CTE},
 ans AS (SELECT run_id, make, year, bool_or(COALESCE({OK_SQL}, false)) AS answered FROM r GROUP BY ALL),
 plan AS (SELECT c.run_id, count(*) AS planned, count(*) FILTER (WHERE a.answered) AS answered
          FROM cells c LEFT JOIN ans a USING (run_id, make, year) GROUP BY c.run_id),
