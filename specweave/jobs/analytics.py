@@ -237,3 +237,42 @@ WITH r AS (SELECT load_id, row_number() OVER (PARTITION BY {WIDE} ORDER BY loade
 SELECT load_id, count(*) AS rows, count(*) FILTER (WHERE rn > 1) AS repeated_rows
 FROM r GROUP BY load_id HAVING count(*) FILTER (WHERE rn > 1) > 0
 """
+
+
+def model_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling-variant clusters of model names per make (names one edit apart linked)."""
+    from specweave.operators.clusters import model_clusters
+
+    return model_clusters(spec_records(spark, tables_dir).select("make", "model"))
+
+
+def approx_distinct_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct models per make and year text, for dashboards."""
+    from specweave.operators.approx import approx_distinct
+
+    rows = spec_records(spark, tables_dir).filter(F.col("make").isNotNull() & F.col("model").isNotNull())
+    return approx_distinct(rows, ["make", "year"], "model", rsd=0.01)
+
+
+def approx_weight_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of dry weight (kg) per type."""
+    from specweave.functions.parse import weight_value
+    from specweave.operators.approx import approx_quantiles
+
+    rows = spec_records(spark, tables_dir).select("type", weight_value("dry_weight").alias("w"))
+    rows = rows.filter(F.col("type").isNotNull() & F.col("w").isNotNull())
+    return approx_quantiles(rows, ["type"], "w", [0.25, 0.5, 0.75, 0.9], ["p25", "p50", "p75", "p90"])
+
+
+def approx_frequent_engines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engine descriptions in more than 1% of the non-empty rows, with their counts."""
+    from specweave.operators.approx import heavy_hitters
+
+    return heavy_hitters(spec_records(spark, tables_dir), "engine", support=0.01)
+
+
+def stratified_record_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible 1% sample of raw records from every make (at least one row each)."""
+    from specweave.operators.approx import stratified_sample
+
+    return stratified_sample(spec_records(spark, tables_dir), "make", rate=0.01, seed=20250101)

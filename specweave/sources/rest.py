@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -18,6 +19,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 RESPONSE_COLUMNS = "make string, year int, status int, body string, requested_at timestamp, received_at timestamp"
@@ -77,8 +79,13 @@ def _fetch_batches(transport: Callable[[str, int], tuple[int | None, str | None]
 def fetch_responses(grid: DataFrame, transport: Callable, partitions: int | None = None) -> DataFrame:
     """Send one request per (make, year) row of ``grid``; keep every status and body.
 
-    ``partitions`` bounds the number of concurrent tasks calling the API.
+    ``partitions`` bounds the number of concurrent tasks calling the API.  The request
+    code and the transport's class are shipped to the executors by value, so workers do
+    not need this package installed.
     """
+    for module in {__name__, type(transport).__module__}:
+        if module in sys.modules and module not in ("builtins", "__main__"):
+            cloudpickle.register_pickle_by_value(sys.modules[module])
     cells = grid.select("make", "year")
     if partitions:
         cells = cells.repartition(partitions)
