@@ -102,13 +102,18 @@ class ParquetTable:
         return path
 
     def next_load_id(self) -> int:
-        if self.current_version() is None:
-            return 1
-        cols = self.read().columns
-        if "load_id" not in cols:
-            return 1
-        top = self.read().agg(F.max("load_id").alias("m")).first()["m"]
-        return int(top or 0) + 1
+        """One more than any load id used so far: in load folder names of every version,
+        and in a ``load_id`` column when the rows carry one (rows kept from before)."""
+        used = [0]
+        for v in storage.list_dirs(self.spark, self.root):
+            if v.startswith(storage.VERSION_PREFIX):
+                for d in storage.list_dirs(self.spark, f"{self.root.rstrip('/')}/{v}"):
+                    if d.startswith("load=") and d[5:].isdigit():
+                        used.append(int(d[5:]))
+        if self.current_version() is not None and "load_id" in self.read().columns:
+            top = self.read().agg(F.max("load_id").alias("m")).first()["m"]
+            used.append(int(top or 0))
+        return max(used) + 1
 
     def overwrite(self, df: DataFrame, stamp: bool = False) -> str:
         """Replace the contents, keeping the definition; required columns are checked
