@@ -129,15 +129,17 @@ def incremental_append(spec: DataFrame, table: ParquetTable) -> LoadResult:
     """Append raw rows landed after the table's last load; reruns append nothing.
 
     The watermark is the table's largest loaded_at, one scalar read from the table; the
-    filter on landed_at is then pushed into the raw scan.  The new rows become part of
-    the table (and so advance the watermark) only when the append commits.
+    filter on landed_at is then pushed into the raw scan.  The appended rows are stamped
+    no earlier than the newest landed_at they carry, and become part of the table (and
+    so advance the watermark) only when the append commits.
     """
     current = table.read()
     mark = current.agg(F.max("loaded_at").alias("m")).first()["m"]
     new = spec if mark is None else spec.filter(F.col("landed_at") > F.lit(mark))
     wide = records.normalize(new.distinct(), keep=("batch_id", "pos"))
     accepted, rejected = records.require_columns(wide, WIDE_CONTRACT.required, on_error="return")
-    table.append(accepted, stamp=True)
+    newest = new.agg(F.max("landed_at").alias("m")).first()["m"]
+    table.append(accepted, stamp=True, not_before=newest)
     return LoadResult(accepted.select(*WIDE_COLUMNS, "batch_id", "pos"), rejected, {})
 
 

@@ -122,21 +122,26 @@ class ParquetTable:
         rows = self._stamped(df, load_id) if stamp else df
         return self._write_load(self._conformed(rows), storage.new_version(self.root), load_id)
 
-    def append(self, df: DataFrame, stamp: bool = True) -> str:
+    def append(self, df: DataFrame, stamp: bool = True, not_before=None) -> str:
         """Add rows as a new load with a fresh ``load_id`` and ``loaded_at``.
 
-        Required columns are checked first.  Spark commits a load per job, so a failed
+        ``loaded_at`` is the load time, or ``not_before`` when that is later.  Required
+        columns are checked first.  Spark commits a load per job, so a failed
         append leaves no visible rows; the previous contents stay as they were.
         """
         version = self.current_version()
         if version is None:
             return self.overwrite(df, stamp)
         load_id = self.next_load_id()
-        rows = self._stamped(df, load_id) if stamp else df
+        rows = self._stamped(df, load_id, not_before) if stamp else df
         return self._write_load(self._conformed(rows), version, load_id)
 
-    def _stamped(self, df: DataFrame, load_id: int) -> DataFrame:
+    def _stamped(self, df: DataFrame, load_id: int, not_before=None) -> DataFrame:
         now = _dt.datetime.now(_dt.timezone.utc)
+        if not_before is not None:
+            if not_before.tzinfo is None:
+                not_before = not_before.replace(tzinfo=_dt.timezone.utc)
+            now = max(now, not_before)
         return df.withColumns({
             "load_id": F.lit(load_id).cast("bigint"),
             "loaded_at": F.lit(now).cast("timestamp"),
