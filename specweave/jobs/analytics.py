@@ -16,13 +16,16 @@ from specweave.sources.tables import load
 PROVENANCE = ["batch_id", "pos", "landed_at"]
 
 
-def wide_subset(raw: DataFrame, columns: Sequence[str], key: Sequence[str] = PROVENANCE) -> DataFrame:
-    """Distinct raw records reduced to ``columns`` of their wide form.
+def wide_subset(raw: DataFrame, columns: Sequence[str], key: Sequence[str] = PROVENANCE,
+                distinct: bool = True) -> DataFrame:
+    """Raw records reduced to ``columns`` of their wide form, copies removed.
 
     Only the needed columns (plus the row key) are projected before the distinct, so the
     shuffle carries a few columns instead of 44.  Copies share batch_id and pos, so the
-    distinct removes exactly the repeated rows.  Rows whose make, model or converted year
-    is NULL are skipped.
+    distinct removes exactly the repeated rows.  Jobs whose result cannot change with
+    copies (a maximum, a latest row, a set of values, consecutive-version differences)
+    pass ``distinct=False`` and skip that shuffle.  Rows whose make, model or converted
+    year is NULL are skipped.
     """
     def wide_col(c: str):
         if c == "year":
@@ -32,7 +35,9 @@ def wide_subset(raw: DataFrame, columns: Sequence[str], key: Sequence[str] = PRO
         return F.col(c)
 
     wanted = list(dict.fromkeys(["make", "model", "year", *columns]))
-    out = raw.select(*key, *[wide_col(c) for c in wanted]).distinct()
+    out = raw.select(*key, *[wide_col(c) for c in wanted])
+    if distinct:
+        out = out.distinct()
     return out.filter(F.col("make").isNotNull() & F.col("model").isNotNull() & F.col("year").isNotNull())
 
 
@@ -66,7 +71,7 @@ FROM w GROUP BY make, year
 
 def type_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct models per type and model year, with each type's share of the year."""
-    wide = wide_subset(spec_records(spark, tables_dir), ["type"])
+    wide = wide_subset(spec_records(spark, tables_dir), ["type"], distinct=False)
     return catalog.type_mix_by_year(wide)
 
 
@@ -81,7 +86,7 @@ FROM t JOIN y USING (year) GROUP BY t.year, t.type
 
 def heaviest_models_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 heaviest models of each make by their largest dry weight."""
-    wide = wide_subset(spec_records(spark, tables_dir), ["dry_weight_kg"])
+    wide = wide_subset(spec_records(spark, tables_dir), ["dry_weight_kg"], distinct=False)
     return catalog.heaviest_models(wide, n=10)
 
 
@@ -96,7 +101,7 @@ WHERE rank <= 10
 
 def power_to_weight_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest model-year entries ranked by horsepower per kilogram within each type."""
-    wide = wide_subset(spec_records(spark, tables_dir), ["type", "power", "dry_weight_kg"])
+    wide = wide_subset(spec_records(spark, tables_dir), ["type", "power", "dry_weight_kg"], distinct=False)
     return catalog.power_to_weight(wide)
 
 
@@ -113,7 +118,7 @@ SELECT type, make, model, year, hp_per_kg,
 
 def model_year_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive model years per make and model."""
-    wide = wide_subset(spec_records(spark, tables_dir), [])
+    wide = wide_subset(spec_records(spark, tables_dir), [], distinct=False)
     return catalog.model_year_spans(wide)
 
 
@@ -129,7 +134,7 @@ FROM i GROUP BY make, model, island
 
 def spec_changes_between_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute values that changed between consecutive landings of a make, model and year."""
-    wide = wide_subset(spec_records(spark, tables_dir), catalog.COMPARED_COLUMNS)
+    wide = wide_subset(spec_records(spark, tables_dir), catalog.COMPARED_COLUMNS, distinct=False)
     return catalog.spec_changes(wide)
 
 
@@ -163,7 +168,7 @@ FROM n GROUP BY make_key, model_key HAVING count(DISTINCT (make, model)) > 1
 
 def latest_spec_per_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest raw record of each make, model and year, as a wide row."""
-    wide = wide_subset(spec_records(spark, tables_dir), WIDE_COLUMNS)
+    wide = wide_subset(spec_records(spark, tables_dir), WIDE_COLUMNS, distinct=False)
     latest = catalog.latest_entries(wide)
     return latest.select(*WIDE_COLUMNS, "batch_id", "pos")
 
@@ -178,7 +183,7 @@ WHERE rn = 1
 
 def catalog_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries added, removed or changed between the raw snapshot and the loaded table."""
-    snap = wide_subset(spec_records(spark, tables_dir), catalog.COMPARED_COLUMNS)
+    snap = wide_subset(spec_records(spark, tables_dir), catalog.COMPARED_COLUMNS, distinct=False)
     return catalog.snapshot_diff(snap, catalog_loaded(spark, tables_dir))
 
 

@@ -189,8 +189,7 @@ WHERE position IN (0, 1, 555, 749)
 
 def attribute_coverage_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per make and optional attribute: the share of the make's records that fill it."""
-    df = records.distinct_records(spec_records(spark, tables_dir))
-    return quality.attribute_coverage(df)
+    return quality.attribute_coverage(spec_records(spark, tables_dir))
 
 
 ATTRIBUTE_COVERAGE_BY_MAKE_SQL = f"""

@@ -51,17 +51,15 @@ def append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded table after appending the transformed raw records as a new load."""
     table = _table(spark, "append_load")
     table.ensure(WIDE_CONTRACT, existing=load(spark, tables_dir, "catalog_loaded"))
-    table.append(_accepted_wide(spark, tables_dir), stamp=True)
+    table.append(_accepted_wide(spark, tables_dir), stamp=True, verified=True)
     return table.read()
 
 
 def overwrite_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide table after overwriting it (twice) with the transformed raw records."""
+    """The wide table after overwriting it with the transformed raw records."""
     table = _table(spark, "overwrite_load")
     table.ensure(WIDE_CONTRACT)
-    rows = _accepted_wide(spark, tables_dir)
-    table.overwrite(rows)
-    table.overwrite(rows)
+    table.overwrite(_accepted_wide(spark, tables_dir), verified=True)
     return table.read()
 
 
@@ -80,10 +78,9 @@ YEAR_SORTED_LAYOUT_SQL = "SELECT * FROM catalog_loaded"
 
 
 def staged_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The loaded rows staged (twice) as JSON Lines and read back with the writer's schema."""
+    """The loaded rows staged as JSON Lines and read back with the writer's schema."""
     loaded = load(spark, tables_dir, "catalog_loaded")
     root = storage.work_dir(spark, "staged_json_roundtrip")
-    write_json_lines(loaded, root)
     path = write_json_lines(loaded, root)
     return read_json_lines(spark, path, loaded.schema)
 
@@ -95,7 +92,8 @@ def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded table merged with the raw records: one latest row per make, model, year."""
     table = _table(spark, "catalog_upsert")
     table.ensure(etl.UPSERT_CONTRACT)
-    spec = wide_subset(load(spark, tables_dir, "spec_records"), WIDE_COLUMNS).filter(F.col("type").isNotNull())
+    spec = wide_subset(load(spark, tables_dir, "spec_records"), WIDE_COLUMNS, distinct=False)
+    spec = spec.filter(F.col("type").isNotNull())
     return etl.upsert_into(load(spark, tables_dir, "catalog_loaded"), spec, table)
 
 

@@ -140,16 +140,22 @@ def attribute_coverage(
     df: DataFrame,
     group: str = "make",
     attributes: Sequence[str] = OPTIONAL_COLUMNS,
+    key: Sequence[str] = ("batch_id", "pos"),
 ) -> DataFrame:
-    """Share of each group's rows holding a non-empty value, per attribute.
+    """Share of each group's distinct rows holding a non-empty value, per attribute.
 
-    A single grouped aggregate with one counter per attribute (map-side combined, so a hot
-    group costs no more than any other), then unpivoted to one row per attribute.
+    Rows are first reduced to their key, group and one filled flag per attribute, so
+    removing copies shuffles booleans rather than text.  Then a single grouped aggregate
+    with one counter per attribute (map-side combined, so a hot group costs no more than
+    any other) is unpivoted to one row per attribute.
     """
-    aggs = [F.count(F.lit(1)).alias("records")] + [
-        F.count_if(F.col(a).isNotNull() & (F.col(a) != "")).alias(a) for a in attributes
-    ]
-    per = df.filter(F.col(group).isNotNull()).groupBy(group).agg(*aggs)
+    flags = df.filter(F.col(group).isNotNull()).select(
+        *key, group, *[(F.col(a).isNotNull() & (F.col(a) != "")).alias(a) for a in attributes]
+    )
+    if key:
+        flags = flags.distinct()
+    aggs = [F.count(F.lit(1)).alias("records")] + [F.count_if(F.col(a)).alias(a) for a in attributes]
+    per = flags.groupBy(group).agg(*aggs)
     long = per.select(
         group,
         "records",

@@ -14,8 +14,15 @@ OK_STATUS = 200
 
 
 def dedupe_responses(df: DataFrame, key: str = "response_id") -> DataFrame:
-    """Drop repeated log rows; rows sharing ``key`` are exact copies."""
-    return df.dropDuplicates([key])
+    """Drop repeated log rows.  Rows sharing ``key`` are exact copies, so a hash distinct
+    over the row removes them (no sort, unlike keeping one row per key)."""
+    return df.distinct()
+
+
+def _flags(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Classified responses without their bodies, copies removed after the body is gone."""
+    c = classify(df)
+    return c.select(*keep, "status", "n_elements", "ok", "reason").distinct()
 
 
 def classify(df: DataFrame, body: str = "body", status: str = "status") -> DataFrame:
@@ -43,7 +50,7 @@ def split_responses(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def failed_responses(df: DataFrame) -> DataFrame:
     """Every unusable response: response_id, run_id, make, year, attempt, status, reason."""
-    c = classify(dedupe_responses(df))
+    c = _flags(df, ["response_id", "run_id", "make", "year", "attempt"])
     return c.filter(~F.col("ok")).select(
         "response_id", "run_id", "make", "year", "attempt", "status", "reason"
     )
@@ -51,7 +58,7 @@ def failed_responses(df: DataFrame) -> DataFrame:
 
 def batch_sizes(df: DataFrame) -> DataFrame:
     """Usable, non-empty responses with their element counts (arrays over 30 counted whole)."""
-    c = classify(dedupe_responses(df))
+    c = _flags(df, ["response_id", "make", "year"])
     return c.filter(F.col("ok") & (F.col("n_elements") > 0)).select(
         "response_id", "make", "year", F.col("n_elements").cast("int").alias("records")
     )
@@ -126,7 +133,7 @@ def keys_by_make(df: DataFrame) -> DataFrame:
 
 def status_summary(df: DataFrame) -> DataFrame:
     """Per run: requests, retries, ok, empty, failed, transport errors, records, first/last."""
-    c = classify(dedupe_responses(df))
+    c = _flags(df, ["response_id", "run_id", "attempt", "requested_at"])
     return (
         c.groupBy("run_id")
         .agg(
@@ -156,7 +163,7 @@ def retry_outcomes(df: DataFrame) -> DataFrame:
     The best ok attempt per cell is an aggregate joined back on the cell key, so no cell
     is gathered into one task.
     """
-    c = classify(dedupe_responses(df))
+    c = _flags(df, ["response_id", "run_id", "make", "year", "attempt"])
     cell = ["run_id", "make", "year"]
     last_ok = c.filter("ok").groupBy(*cell).agg(F.max("attempt").alias("_ok_attempt"))
     failed = c.filter(~F.col("ok")).join(last_ok, cell, "left")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specweave.operators.responses import classify, dedupe_responses
+from specweave.operators.responses import classify
 
 
 def request_grid(*dimensions: DataFrame) -> DataFrame:
@@ -40,7 +40,9 @@ def planned_cells(runs: DataFrame) -> DataFrame:
 
 def cell_answers(responses: DataFrame, cell: Sequence[str] = ("run_id", "make", "year")) -> DataFrame:
     """Per cell that was requested: attempts (distinct responses), answered flag, last answer."""
-    c = classify(dedupe_responses(responses))
+    c = classify(responses).select(
+        "response_id", *cell, "ok", "requested_at"
+    ).distinct()
     return c.groupBy(*cell).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.col("ok").cast("int")).cast("boolean").alias("answered"),

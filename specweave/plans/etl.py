@@ -76,7 +76,7 @@ def narrow_append(raw: DataFrame, table: ParquetTable) -> LoadResult:
     rows = narrow_rows(raw)
     accepted, rejected = records.require_columns(rows, NARROW_CONTRACT.required, on_error="return")
     table.ensure(NARROW_CONTRACT)
-    path = table.append(accepted, stamp=False)
+    path = table.append(accepted, stamp=False, verified=True)
     loaded = raw.sparkSession.read.schema(NARROW_CONTRACT.schema).parquet(path)
     return LoadResult(loaded, rejected, {})
 
@@ -96,7 +96,7 @@ def notebook_load(raw: DataFrame, table: ParquetTable) -> LoadResult:
     wide = records.normalize(raw41)
     accepted, rejected = records.require_columns(wide, WIDE_CONTRACT.required, on_error="return")
     table.ensure(WIDE_CONTRACT)
-    table.overwrite(accepted)
+    table.overwrite(accepted, verified=True)
     return LoadResult(table.read(), rejected, reports)
 
 
@@ -121,7 +121,7 @@ def workflow_load(docs: DataFrame, staging_root: str, table: ParquetTable) -> Wo
     restaged = read_json_lines(docs.sparkSession, staged, WIDE_SCHEMA)
     accepted, rejected = records.require_columns(restaged, WIDE_CONTRACT.required, on_error="return")
     table.ensure(WIDE_CONTRACT)
-    table.overwrite(accepted)
+    table.overwrite(accepted, verified=True)
     return WorkflowResult(table.read(), rejected, {}, quarantined, staged)
 
 
@@ -139,7 +139,7 @@ def incremental_append(spec: DataFrame, table: ParquetTable) -> LoadResult:
     wide = records.normalize(new.distinct(), keep=("batch_id", "pos"))
     accepted, rejected = records.require_columns(wide, WIDE_CONTRACT.required, on_error="return")
     newest = new.agg(F.max("landed_at").alias("m")).first()["m"]
-    table.append(accepted, stamp=True, not_before=newest)
+    table.append(accepted, stamp=True, not_before=newest, verified=True)
     return LoadResult(accepted.select(*WIDE_COLUMNS, "batch_id", "pos"), rejected, {})
 
 
@@ -147,13 +147,16 @@ def upsert_into(current: DataFrame, spec_wide: DataFrame, table: ParquetTable) -
     """Merge wide raw rows into the current table rows, one row per make, model and year
     (latest wins), and write the merged rows in place of the table's contents.
 
-    ``current`` carries loaded_at and load_id, or updated_at when it is an earlier merge;
-    merging the same input again gives the same rows.  Returns the table read back.
+    ``current`` carries loaded_at and load_id, or updated_at when it is an earlier merge,
+    and holds only rows that passed the required-field check when they were loaded; raw
+    rows lacking a required field are left out.  Merging the same input again gives the
+    same rows.  Returns the table read back.
     """
     if "loaded_at" not in current.columns:
         current = current.withColumnRenamed("updated_at", "loaded_at").withColumn("load_id", F.lit(0).cast("bigint"))
-    merged = catalog.upsert(current, spec_wide)
-    table.overwrite(merged)
+    accepted, _ = records.split_required(spec_wide)
+    merged = catalog.upsert(current, accepted)
+    table.overwrite(merged, verified=True)
     return table.read()
 
 

@@ -83,17 +83,18 @@ class ParquetTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*self._loads(version))
 
-    def _conformed(self, df: DataFrame) -> DataFrame:
+    def _conformed(self, df: DataFrame, verified: bool = False) -> DataFrame:
         schema, required = self.schema()
         for c in required:
             if c not in df.columns:
                 raise RequiredFieldError(-1, [c])
-        cond = F.lit(False)
-        for c in required:
-            cond = cond | F.col(c).isNull()
-        bad = df.agg(F.count_if(cond).alias("n")).first()["n"]
-        if bad:
-            raise RequiredFieldError(bad, required)
+        if not verified:
+            cond = F.lit(False)
+            for c in required:
+                cond = cond | F.col(c).isNull()
+            bad = df.agg(F.count_if(cond).alias("n")).first()["n"]
+            if bad:
+                raise RequiredFieldError(bad, required)
         return df.select(*[column_or_null(df, f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def _write_load(self, df: DataFrame, version: str, load_id: int) -> str:
@@ -115,14 +116,18 @@ class ParquetTable:
             used.append(int(top or 0))
         return max(used) + 1
 
-    def overwrite(self, df: DataFrame, stamp: bool = False) -> str:
+    def overwrite(self, df: DataFrame, stamp: bool = False, verified: bool = False) -> str:
         """Replace the contents, keeping the definition; required columns are checked
-        before anything is written.  Returns the new load folder."""
+        before anything is written.  Returns the new load folder.
+
+        ``verified`` says the rows already passed the required-field check (for example
+        the accepted side of :func:`require_columns`), which saves a pass over them.
+        """
         load_id = self.next_load_id()
         rows = self._stamped(df, load_id) if stamp else df
-        return self._write_load(self._conformed(rows), storage.new_version(self.root), load_id)
+        return self._write_load(self._conformed(rows, verified), storage.new_version(self.root), load_id)
 
-    def append(self, df: DataFrame, stamp: bool = True, not_before=None) -> str:
+    def append(self, df: DataFrame, stamp: bool = True, not_before=None, verified: bool = False) -> str:
         """Add rows as a new load with a fresh ``load_id`` and ``loaded_at``.
 
         ``loaded_at`` is the load time, or ``not_before`` when that is later.  Required
@@ -131,10 +136,10 @@ class ParquetTable:
         """
         version = self.current_version()
         if version is None:
-            return self.overwrite(df, stamp)
+            return self.overwrite(df, stamp, verified)
         load_id = self.next_load_id()
         rows = self._stamped(df, load_id, not_before) if stamp else df
-        return self._write_load(self._conformed(rows), version, load_id)
+        return self._write_load(self._conformed(rows, verified), version, load_id)
 
     def _stamped(self, df: DataFrame, load_id: int, not_before=None) -> DataFrame:
         now = _dt.datetime.now(_dt.timezone.utc)
