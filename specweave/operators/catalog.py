@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specweave.functions.parse import measure_value, normal_text, weight_kg
-from specweave.operators.groups import latest_per_key, top_n_per_group
+from specweave.operators.groups import latest_per_key, rank_by_range, top_n_per_group
 from specweave.schema import CATALOG_COLUMNS, KG_COLUMNS, OPTIONAL_COLUMNS, WIDE_COLUMNS
 
 KEY = ["make", "model", "year"]
@@ -70,7 +70,8 @@ def latest_entries(wide: DataFrame, order: Sequence[str] = SPEC_ORDER) -> DataFr
 def power_to_weight(wide: DataFrame) -> DataFrame:
     """Rank latest model-year entries by horsepower per kilogram within each type.
 
-    ``rank`` is dense on ties (equal values share a rank, the next rank skips).
+    Equal values share a rank and the next rank skips (SQL RANK).  The ranking is
+    range-partitioned, so a type holding most entries is still ranked by many tasks.
     """
     latest = latest_entries(wide.select(*KEY, "type", "power", "dry_weight_kg", *SPEC_ORDER))
     scored = latest.select(
@@ -81,10 +82,8 @@ def power_to_weight(wide: DataFrame) -> DataFrame:
         F.col("hp_per_kg").isNotNull() & (F.col("dry_weight_kg") > 0)
         & F.col("type").isNotNull() & (F.col("type") != "")
     )
-    w = Window.partitionBy("type").orderBy(F.col("hp_per_kg").desc())
-    return scored.select(
-        "type", "make", "model", "year", "hp_per_kg", F.rank().over(w).cast("int").alias("rank")
-    )
+    ranked = rank_by_range(scored.drop("dry_weight_kg"), ["type"], "hp_per_kg", descending=True)
+    return ranked.select("type", "make", "model", "year", "hp_per_kg", "rank")
 
 
 def model_year_spans(wide: DataFrame) -> DataFrame:

@@ -51,9 +51,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str, text: s
 
     Each round every node takes the smallest label among itself and its neighbours; the
     loop stops when no label changes.  Rounds are bounded by the component diameter.
+    The edges and each round's labels are checkpointed, so a round reads two small
+    tables instead of recomputing the whole lineage.
     """
     labels = nodes.select(group, F.col(text).alias("node"), F.col(text).alias("label")).distinct()
     labels = labels.checkpoint()
+    edges = edges.checkpoint()
+    if edges.isEmpty():
+        return labels
     rounds = 0
     while True:
         rounds += 1
@@ -80,8 +85,8 @@ def model_clusters(records: DataFrame) -> DataFrame:
     pairs = records.filter(F.col("make").isNotNull() & F.col("model").isNotNull()).select(
         F.lower(F.trim("make")).alias("make"), "model"
     ).distinct()
-    exact = pairs.withColumn("norm", normal_text("model"))
-    nodes = exact.select("make", "norm").distinct()
+    exact = pairs.withColumn("norm", normal_text("model")).checkpoint()
+    nodes = exact.select("make", "norm").distinct().checkpoint()
     edges = one_edit_links(nodes, "make", "norm")
     labels = connected_components(nodes, edges, "make", "norm")
     tagged = exact.join(labels.withColumnRenamed("node", "norm"), ["make", "norm"])

@@ -50,3 +50,46 @@ def latest_per_key(
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in list(order) + payload])
+
+
+def rank_by_range(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    descending: bool = True,
+    rank_col: str = "rank",
+    partitions: int | None = None,
+) -> DataFrame:
+    """SQL RANK of ``value`` within each group (ties share a rank, the next one skips).
+
+    Instead of sending a whole group to one task, the rows are range-partitioned on
+    (group, value), so a large group is split over many tasks; equal values always fall
+    in the same range.  Each task ranks its own range, and adds the number of rows of the
+    same group in earlier ranges, taken from a per-range count table (one row per range
+    and group).  The input is checkpointed first so both passes see the same ranges.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    ranged = (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = ranged.withColumn(
+        "_local", F.rank().over(Window.partitionBy("_pid", *keys).orderBy(order))
+    )
+    sizes = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.withColumn(
+        "_before",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).drop("_n")
+    out = local.join(before, ["_pid", *keys])
+    return out.withColumn(rank_col, (F.col("_before") + F.col("_local")).cast("int")).drop(
+        "_pid", "_local", "_before"
+    )

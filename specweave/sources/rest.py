@@ -95,3 +95,17 @@ def fetch_responses(grid: DataFrame, transport: Callable, partitions: int | None
 def records_body(records: list[dict]) -> str:
     """JSON array text of records, as the API sends it."""
     return json.dumps(records, ensure_ascii=False)
+
+
+def fetch_and_land(grid: DataFrame, transport: Callable, root: str, partitions: int | None = None) -> DataFrame:
+    """Fetch every cell once and land the responses before anything reads them.
+
+    The responses are written as JSON Lines in a new version folder under ``root`` and
+    read back from there, so later actions, retries of downstream tasks and the split into
+    usable and failed responses never send the requests again.
+    """
+    from specweave.sinks.files import write_json_lines
+    from specweave.sources.files import read_json_lines
+
+    path = write_json_lines(fetch_responses(grid, transport, partitions), root)
+    return read_json_lines(grid.sparkSession, path, RESPONSE_COLUMNS)

@@ -179,7 +179,7 @@ def _cell_progress(runs: DataFrame):
 
     def prepare(batch: DataFrame) -> DataFrame:
         c = R.classify(batch)
-        planned = c.join(F.broadcast(cells), ["run_id", "make", "year"], "left")
+        planned = c.join(cells, ["run_id", "make", "year"], "left")
         answering = F.col("ok") & F.coalesce("_planned", F.lit(False))
         return planned.groupBy("run_id", "make", "year").agg(
             F.max(answering.cast("int")).cast("boolean").alias("answered"),
@@ -193,8 +193,8 @@ def track_run_progress(responses: DataFrame, runs: DataFrame, out: StreamOutput,
     """Per micro-batch, record which planned cells each run answered and when.
 
     Cell facts are combined with max, so a replayed batch changes nothing.  The static
-    plan is broadcast: one row per cell of a run's plan, bounded by the runs table's
-    makes times years, not by the response stream.
+    plan (one row per cell of each run) grows with the number of runs, so it is joined
+    normally and adaptive execution broadcasts it only when it is small.
     """
     writer = (
         responses.dropDuplicates(["response_id"]).writeStream.outputMode("append")

@@ -183,3 +183,18 @@ def test_planned_cells_distinct_makes_and_empty_range(spark):
     )
     got = sorted(tuple(r) for r in runs.planned_cells(df).collect())
     assert got == [(1, "A", 2015), (1, "A", 2016), (1, "B", 2015), (1, "B", 2016)]
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_rank_by_range_matches_window_rank(spark, descending):
+    rnd = random.Random(11)
+    data = [("hot" if rnd.random() < 0.7 else f"t{rnd.randint(0, 3)}", float(rnd.randint(0, 40)), i) for i in range(1500)]
+    df = spark.createDataFrame(data, "k string, v double, id int")
+    got = {r["id"]: r["rank"] for r in groups.rank_by_range(df, ["k"], "v", descending=descending, partitions=6).collect()}
+    want = {}
+    for k in {d[0] for d in data}:
+        vals = [d for d in data if d[0] == k]
+        for d in vals:
+            better = sum(1 for e in vals if (e[1] > d[1] if descending else e[1] < d[1]))
+            want[d[2]] = better + 1
+    assert got == want
