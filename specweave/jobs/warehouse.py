@@ -113,7 +113,8 @@ def incremental_load_new_batches(spark: SparkSession, tables_dir: str) -> DataFr
     """Raw rows landed after the table's last load, appended once (with batch_id, pos)."""
     table = _table(spark, "incremental_load")
     table.ensure(WIDE_CONTRACT, existing=load(spark, tables_dir, "catalog_loaded"))
-    return etl.incremental_append(load(spark, tables_dir, "spec_records"), table).loaded
+    reports = storage.work_dir(spark, "incremental_reports")
+    return etl.incremental_append(load(spark, tables_dir, "spec_records"), table, reports).loaded
 
 
 INCREMENTAL_LOAD_NEW_BATCHES_SQL = f"""
@@ -153,9 +154,8 @@ GROUP BY make, year
 
 def scripted_extract_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable responses flattened to records and landed as the raw snapshot, read back."""
-    result = etl.extract_and_land(
-        load(spark, tables_dir, "api_responses"), storage.work_dir(spark, "scripted_extract")
-    )
+    root = storage.work_dir(spark, "scripted_extract")
+    result = etl.extract_and_land(load(spark, tables_dir, "api_responses"), f"{root}/landing", f"{root}/reports")
     return result.records.select("response_id", "make", "year", "pos", "record")
 
 
@@ -165,7 +165,8 @@ SCRIPTED_EXTRACT_LAND_SQL = f"WITH {RECORDS_CTE} SELECT response_id, make, year,
 def scripted_narrow_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows appended to the narrow table after conforming and checking the records."""
     table = _table(spark, "narrow_table")
-    return etl.narrow_append(load(spark, tables_dir, "spec_records"), table).loaded
+    reports = storage.work_dir(spark, "narrow_reports")
+    return etl.narrow_append(load(spark, tables_dir, "spec_records"), table, reports).loaded
 
 
 SCRIPTED_NARROW_LOAD_SQL = "SELECT " + ", ".join(
@@ -177,11 +178,13 @@ SCRIPTED_NARROW_LOAD_SQL = "SELECT " + ", ".join(
 def notebook_wide_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table as read back after the notebook's overwrite load."""
     table = _table(spark, "notebook_wide")
-    return etl.notebook_load(load(spark, tables_dir, "spec_records"), table).loaded
+    reports = storage.work_dir(spark, "notebook_reports")
+    return etl.notebook_load(load(spark, tables_dir, "spec_records"), table, reports).loaded
 
 
 def workflow_wide_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table after the workflow run over the landed raw files."""
     table = _table(spark, "workflow_wide")
     staging = storage.work_dir(spark, "workflow_staging")
-    return etl.workflow_load(load(spark, tables_dir, "snapshot_docs"), staging, table).loaded
+    reports = storage.work_dir(spark, "workflow_reports")
+    return etl.workflow_load(load(spark, tables_dir, "snapshot_docs"), staging, table, reports).loaded

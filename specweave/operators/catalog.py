@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specweave.functions.parse import measure_value, normal_text, weight_kg
-from specweave.operators.groups import latest_per_key, rank_by_range, top_n_per_group
+from specweave.operators.groups import lag_by_range, latest_per_key, rank_by_range, top_n_per_group
 from specweave.schema import CATALOG_COLUMNS, KG_COLUMNS, OPTIONAL_COLUMNS, WIDE_COLUMNS
 
 KEY = ["make", "model", "year"]
@@ -106,21 +106,19 @@ def spec_changes(wide: DataFrame, attributes: Sequence[str] = COMPARED_COLUMNS)
 
     Versions of a make, model and year are its rows ordered by landed_at, batch_id, pos.
     One row per entry, attribute and consecutive pair whose values differ (NULL equal to
-    NULL), with the newer version's landed_at.
+    NULL), with the newer version's landed_at.  Exact copies of a version sit next to each
+    other and differ in nothing, so they add no rows.  The previous version comes from a
+    range-partitioned lag, so an entry with very many versions is not one task's work.
     """
-    w = Window.partitionBy(*KEY).orderBy(*SPEC_ORDER)
-    prev = wide.select(
-        *KEY, "landed_at",
-        *[F.col(a) for a in attributes],
-        *[F.lag(a).over(w).alias(f"_prev_{a}") for a in attributes],
-        F.lag(F.lit(1)).over(w).alias("_has_prev"),
-    ).filter(F.col("_has_prev").isNotNull())
+    cols = list(attributes)
+    prev = lag_by_range(wide.select(*KEY, *SPEC_ORDER, *cols), KEY, SPEC_ORDER, cols)
+    prev = prev.filter("_has_prev")
     changes = F.array(*[
         F.when(
             ~F.col(a).eqNullSafe(F.col(f"_prev_{a}")),
             F.struct(F.lit(a).alias("attribute"), F.col(f"_prev_{a}").alias("old_value"), F.col(a).alias("new_value")),
         )
-        for a in attributes
+        for a in cols
     ])
     return prev.select(*KEY, "landed_at", F.explode(F.array_compact(changes)).alias("c")).select(
         *KEY, "c.attribute", "c.old_value", "c.new_value", F.col("landed_at").alias("changed_at")

@@ -93,3 +93,53 @@ def rank_by_range(
     return out.withColumn(rank_col, (F.col("_before") + F.col("_local")).cast("int")).drop(
         "_pid", "_local", "_before"
     )
+
+
+def lag_by_range(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Previous row's ``columns`` within each group under ``order`` (as ``_prev_<c>``).
+
+    Adds ``_has_prev``, false for the first row of a group.  The rows are
+    range-partitioned on (group, order), so a group of any size is spread over several
+    tasks.  Each task takes the lag inside its range; the first row of a group in a range
+    takes the last row of the previous non-empty range when that row belongs to the same
+    group.  Only one group can cross each range boundary, so the carried rows number at
+    most the partition count and are broadcast.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *[F.col(o) for o in order])
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    w = Window.partitionBy("_pid", *keys).orderBy(*order)
+    local = ranged.select(
+        "*", *[F.lag(c).over(w).alias(f"_prev_{c}") for c in columns],
+        F.row_number().over(w).alias("_rn"),
+    )
+    bounds = ranged.groupBy("_pid").agg(
+        F.max(F.struct(*keys, *order, *columns)).alias("_last"),
+        F.min(F.struct(*keys)).alias("_first_key"),
+    )
+    prev = bounds.withColumn("_carry", F.lag("_last").over(Window.orderBy("_pid")))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col("_carry")[k].eqNullSafe(F.col("_first_key")[k])
+    carry = prev.filter(F.col("_carry").isNotNull() & same).select("_pid", "_carry")
+    # At most one row per partition boundary.
+    joined = local.join(F.broadcast(carry), "_pid", "left")
+    first_in_range = F.col("_rn") == 1
+    crosses = first_in_range & F.col("_carry").isNotNull()
+    for k in keys:
+        crosses = crosses & F.col(k).eqNullSafe(F.col("_carry")[k])
+    out = joined.withColumns({
+        f"_prev_{c}": F.when(crosses, F.col("_carry")[c]).otherwise(F.col(f"_prev_{c}")) for c in columns
+    })
+    out = out.withColumn("_has_prev", ~first_in_range | crosses)
+    return out.drop("_pid", "_rn", "_carry")

@@ -33,6 +33,19 @@ from specweave.sources.files import read_json_lines
 RECORD_SNAPSHOT_SCHEMA = "response_id bigint, make string, year int, pos int, record map<string,string>"
 
 
+def keep_reports(reports: dict[str, DataFrame], root: str | None) -> dict[str, str]:
+    """Write each report or quarantine set as Parquet under ``root/<name>`` (a new folder
+    per run); returns the written paths.  Nothing is written when ``root`` is None."""
+    if not root:
+        return {}
+    paths = {}
+    for name, df in reports.items():
+        path = f"{root.rstrip('/')}/{name}"
+        df.write.parquet(path)
+        paths[name] = path
+    return paths
+
+
 @dataclass
 class ExtractResult:
     records: DataFrame  # the landed records, read back
@@ -40,7 +53,7 @@ class ExtractResult:
     snapshot: str  # the landed snapshot version
 
 
-def extract_and_land(responses: DataFrame, landing_root: str) -> ExtractResult:
+def extract_and_land(responses: DataFrame, landing_root: str, reports_root: str | None = None) -> ExtractResult:
     """Responses to raw records: report failures, drop empty batches, land the snapshot.
 
     Failed requests (bad or missing status, a body that is not an array of objects) are
@@ -51,9 +64,11 @@ def extract_and_land(responses: DataFrame, landing_root: str) -> ExtractResult:
     usable, failed = R.split_responses(R.with_records(deduped))
     usable = usable.filter(F.col("records").isNotNull())
     recs = R.flatten_records(usable, keep=("response_id", "make", "year"))
+    report = failed.select("make", "year", "status", "reason")
+    keep_reports({"failed_requests": report}, reports_root)
     path = land_raw(recs, landing_root)
     back = recs.sparkSession.read.schema(RECORD_SNAPSHOT_SCHEMA).json(path)
-    return ExtractResult(back, failed.select("make", "year", "status", "reason"), path)
+    return ExtractResult(back, report, path)
 
 
 @dataclass
@@ -71,21 +86,27 @@ def narrow_rows(raw: DataFrame) -> DataFrame:
     return records.nullify_empty(typed, optional)
 
 
-def narrow_append(raw: DataFrame, table: ParquetTable) -> LoadResult:
-    """The scripted load: conform, null empty optional values, check, create if absent, append."""
+def narrow_append(raw: DataFrame, table: ParquetTable, reports_root: str | None = None) -> LoadResult:
+    """The scripted load: conform, null empty optional values, check, create if absent, append.
+
+    Rows lacking a required field are set aside (written to ``reports_root`` when given)
+    before the append.
+    """
     rows = narrow_rows(raw)
     accepted, rejected = records.require_columns(rows, NARROW_CONTRACT.required, on_error="return")
+    keep_reports({"rejected": rejected}, reports_root)
     table.ensure(NARROW_CONTRACT)
     path = table.append(accepted, stamp=False, verified=True)
     loaded = raw.sparkSession.read.schema(NARROW_CONTRACT.schema).parquet(path)
     return LoadResult(loaded, rejected, {})
 
 
-def notebook_load(raw: DataFrame, table: ParquetTable) -> LoadResult:
+def notebook_load(raw: DataFrame, table: ParquetTable, reports_root: str | None = None) -> LoadResult:
     """The notebook's load: profile, duplicate report, transform, overwrite, read back.
 
-    Reports (lazy DataFrames): the column profile and duplicate report of the raw
-    records, and the weight texts that fail to parse.
+    Reports: the column profile and duplicate report of the raw records, the weight
+    texts that fail to parse and the rejected rows; written to ``reports_root`` when
+    given, before the table is touched.
     """
     raw41 = raw.select(*[records.column_or_null(raw, c).alias(c) for c in CATALOG_COLUMNS])
     reports = {
@@ -95,6 +116,7 @@ def notebook_load(raw: DataFrame, table: ParquetTable) -> LoadResult:
     }
     wide = records.normalize(raw41)
     accepted, rejected = records.require_columns(wide, WIDE_CONTRACT.required, on_error="return")
+    keep_reports({**reports, "rejected": rejected}, reports_root)
     table.ensure(WIDE_CONTRACT)
     table.overwrite(accepted, verified=True)
     return LoadResult(table.read(), rejected, reports)
@@ -106,12 +128,14 @@ class WorkflowResult(LoadResult):
     staged: str | None = None
 
 
-def workflow_load(docs: DataFrame, staging_root: str, table: ParquetTable) -> WorkflowResult:
+def workflow_load(docs: DataFrame, staging_root: str, table: ParquetTable,
+                  reports_root: str | None = None) -> WorkflowResult:
     """The workflow run: landed files -> records -> transform -> stage -> re-read -> load.
 
     Unreadable files and lines are quarantined.  Transformed rows are staged as JSON
     Lines apart from the raw files and read back with the writer's schema, so no type,
-    column or row is lost; required fields are checked before the overwrite.
+    column or row is lost; required fields are checked before the overwrite.  The
+    quarantine findings and rejected rows go to ``reports_root`` when given.
     """
     quarantined = landed.quarantine(docs)
     recs = landed.doc_records(docs)
@@ -120,12 +144,13 @@ def workflow_load(docs: DataFrame, staging_root: str, table: ParquetTable) -> Wo
     staged = write_json_lines(wide, staging_root)
     restaged = read_json_lines(docs.sparkSession, staged, WIDE_SCHEMA)
     accepted, rejected = records.require_columns(restaged, WIDE_CONTRACT.required, on_error="return")
+    keep_reports({"quarantined": quarantined, "rejected": rejected}, reports_root)
     table.ensure(WIDE_CONTRACT)
     table.overwrite(accepted, verified=True)
     return WorkflowResult(table.read(), rejected, {}, quarantined, staged)
 
 
-def incremental_append(spec: DataFrame, table: ParquetTable) -> LoadResult:
+def incremental_append(spec: DataFrame, table: ParquetTable, reports_root: str | None = None) -> LoadResult:
     """Append raw rows landed after the table's last load; reruns append nothing.
 
     The watermark is the table's largest loaded_at, one scalar read from the table; the
@@ -138,6 +163,7 @@ def incremental_append(spec: DataFrame, table: ParquetTable) -> LoadResult:
     new = spec if mark is None else spec.filter(F.col("landed_at") > F.lit(mark))
     wide = records.normalize(new.distinct(), keep=("batch_id", "pos"))
     accepted, rejected = records.require_columns(wide, WIDE_CONTRACT.required, on_error="return")
+    keep_reports({"rejected": rejected}, reports_root)
     newest = new.agg(F.max("landed_at").alias("m")).first()["m"]
     table.append(accepted, stamp=True, not_before=newest, verified=True)
     return LoadResult(accepted.select(*WIDE_COLUMNS, "batch_id", "pos"), rejected, {})

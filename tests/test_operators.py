@@ -198,3 +198,16 @@ def test_rank_by_range_matches_window_rank(spark, descending):
             better = sum(1 for e in vals if (e[1] > d[1] if descending else e[1] < d[1]))
             want[d[2]] = better + 1
     assert got == want
+
+
+def test_lag_by_range_matches_window_lag(spark):
+    rnd = random.Random(5)
+    data = [("hot" if rnd.random() < 0.8 else f"k{rnd.randint(0, 3)}", i, rnd.choice(["a", "b", None])) for i in range(800)]
+    df = spark.createDataFrame(data, "k string, t int, v string")
+    got = {r["t"]: (r["_has_prev"], r["_prev_v"]) for r in groups.lag_by_range(df, ["k"], ["t"], ["v"], partitions=7).collect()}
+    want = {}
+    for k in {d[0] for d in data}:
+        rows = sorted((d for d in data if d[0] == k), key=lambda d: d[1])
+        for j, d in enumerate(rows):
+            want[d[1]] = (j > 0, rows[j - 1][2] if j else None)
+    assert got == want
