@@ -4,6 +4,7 @@ from specweave.functions.parse import (
     decimal_text,
     measure_value,
     normal_text,
+    parse_quantity,
     weight_kg,
     weight_value,
     year_int,
@@ -18,5 +19,5 @@ from specweave.functions.jsonbody import (
 
 __all__ = [
     "array_length", "decimal_text", "is_json_array", "json_objects", "measure_value",
-    "normal_text", "record_field", "strip_bom", "weight_kg", "weight_value", "year_int",
+    "normal_text", "parse_quantity", "record_field", "strip_bom", "weight_kg", "weight_value", "year_int",
 ]

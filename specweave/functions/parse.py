@@ -59,6 +59,26 @@ def weight_value(c: str | Column) -> Column:
     return F.when(num != "", num.try_cast("double"))
 
 
+def parse_quantity(c: str | Column, unit: str = "kg", on_error: str = "null",
+                   dtype: str = "float") -> Column:
+    """Number written before the first " <unit>" (or the whole text), as ``dtype``.
+
+    NULL and "" give NULL.  Text that is present but not a decimal number gives NULL with
+    ``on_error="null"``; with ``"raise"`` it fails the job with the offending text, as a
+    strict load would.
+    """
+    if on_error not in ("null", "raise"):
+        raise ValueError("on_error must be 'null' or 'raise'")
+    text = _col(c)
+    num = decimal_text(F.substring_index(text, f" {unit}", 1))
+    value = F.when(num != "", num.try_cast(dtype))
+    if on_error == "null":
+        return value
+    bad = text.isNotNull() & (text != "") & (num == "")
+    message = F.concat(F.lit(f"not a number of {unit}: "), text)
+    return F.when(bad, F.raise_error(message).cast(dtype)).otherwise(value)
+
+
 def measure_value(c: str | Column, unit: str) -> Column:
     """Number written before ``unit`` at the start of the trimmed text, as a double.
 

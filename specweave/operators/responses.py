@@ -70,6 +70,19 @@ def with_records(df: DataFrame, body: str = "body", status: str = "status") -> D
     return df.withColumn("records", F.when(F.col(status) == OK_STATUS, json_objects(body)))
 
 
+def drop_empty(df: DataFrame, array_col: str = "records") -> DataFrame:
+    """Drop batches whose record array is empty (or NULL)."""
+    return df.filter(F.size(array_col) > 0)
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Union all of batches held as separate DataFrames, keys missing in some as NULL."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def flatten_records(
     df: DataFrame, keep: Sequence[str] = ("response_id",), records: str = "records"
 ) -> DataFrame:

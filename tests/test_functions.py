@@ -1,5 +1,6 @@
 """Scalar parsing functions over small rows built here, odd values included."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from specweave.functions import jsonbody, parse
@@ -99,3 +100,14 @@ def test_json_object_arrays(spark):
 
 def test_strip_bom(spark):
     assert _one(spark, ["﻿[]", "[]"], jsonbody.strip_bom) == ["[]", "[]"]
+
+
+def test_parse_quantity_null_and_raise(spark):
+    df = spark.createDataFrame([("12 kg",), (None,), ("",)], "v string")
+    assert [r[0] for r in df.select(parse.parse_quantity("v", on_error="raise")).collect()] == [12.0, None, None]
+    bad = spark.createDataFrame([("12 KG",)], "v string")
+    assert bad.select(parse.parse_quantity("v")).first()[0] is None
+    with pytest.raises(Exception, match="not a number of kg"):
+        bad.select(parse.parse_quantity("v", on_error="raise")).collect()
+    assert spark.createDataFrame([("7 ccm (x)",)], "v string").select(
+        parse.parse_quantity("v", unit="ccm", dtype="double")).first()[0] == 7.0

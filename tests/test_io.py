@@ -16,7 +16,7 @@ from specweave.schema import CATALOG_COLUMNS, WIDE_CONTRACT, Contract
 from specweave.sinks.files import land_raw, write_json_lines, write_sorted
 from specweave.sinks.tables import ParquetTable
 from specweave.sources import landed
-from specweave.sources.files import read_json_lines, read_landed_arrays, read_or_extract
+from specweave.sources.files import read_json_array, read_json_lines, read_landed_arrays, read_or_extract
 from tests import landed_reference as ref
 from tests.conftest import data_root
 
@@ -196,3 +196,26 @@ def test_landed_scans_match_reference(spark, scale):
                     lines.append((d["doc_id"], n) + tuple(rr.get(k) for k in CATALOG_COLUMNS))
     assert sorted(tuple(r) for r in landed_jobs.json_array_scan(spark, tables).collect()) == sorted(arrays)
     assert sorted(tuple(r) for r in landed_jobs.json_lines_scan(spark, tables).collect()) == sorted(lines)
+
+
+def test_read_json_array_files(spark):
+    root = fresh()
+    os.makedirs(os.path.join(root, "make=a", "year=2020"))
+    # An indented array file and a one-line one, as landed by the API extract.
+    with open(os.path.join(root, "make=a", "year=2020", "one.json"), "w") as fh:
+        fh.write('[\n  {"make": "A", "year": "2020"},\n  {"make": "A", "model": "x"}\n]\n')
+    with open(os.path.join(root, "two.json"), "w") as fh:
+        fh.write('[{"make": "B", "year": "2021"}]')
+    df = read_json_array(spark, root, "make string, model string, year string")
+    assert sorted((tuple(r) for r in df.collect()), key=str) == sorted([("A", None, "2020"), ("A", "x", None), ("B", None, "2021")], key=str)
+
+
+def test_request_grid_and_union(spark):
+    from specweave.operators import responses, runs
+
+    makes = spark.createDataFrame([("Motomel",), ("Zanella",)], "make string")
+    years = spark.range(2015, 2023).selectExpr("CAST(id AS INT) AS year")
+    assert runs.request_grid(makes, years).count() == 16
+    a = spark.createDataFrame([(1, "x")], "id int, a string")
+    b = spark.createDataFrame([(2, "y")], "id int, b string")
+    assert sorted(tuple(r) for r in responses.union_batches(a, b).collect()) == [(1, "x", None), (2, None, "y")]
