@@ -19,18 +19,24 @@ def top_n_per_group(
 ) -> DataFrame:
     """First ``n`` rows of each group under ``order``, numbered 1..n in ``rank_col``.
 
-    Two phases keep a hot group off a single task: rows are first ranked within
-    (group, salt bucket) and cut to ``n``, so the final ranking of a group sees at most
-    ``n * buckets`` candidates.  The global top ``n`` of a group is always among the
-    per-bucket top ``n``, so the result is exact.  ``salt`` defaults to a hash of all
-    columns; pass a column that keeps rows of one unit together if needed.
+    No group is ever ranked whole by one task.  For ``n`` within Spark's window group
+    limit (``spark.sql.optimizer.windowGroupLimitThreshold``), Catalyst plans a partial
+    top-n in every task before the shuffle, so a group reaches its final task as at most
+    ``n`` rows per input task.  Above it, the same is done by hand in two phases: rows are
+    ranked within (group, salt bucket) and cut to ``n``, then the final ranking sees at
+    most ``n * buckets`` candidates per group.  Either way the result is exact.  ``salt``
+    defaults to a hash of all columns.
     """
+    spark = df.sparkSession
+    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    if 0 < n <= threshold:
+        return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
     salt = salt if salt is not None else F.xxhash64(*[F.col(c) for c in df.columns])
     salted = df.withColumn("_bucket", F.pmod(salt, F.lit(buckets)))
     w1 = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     cut = salted.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= n)
-    w2 = Window.partitionBy(*keys).orderBy(*order)
-    ranked = cut.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= n)
+    ranked = cut.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
     return ranked.drop("_bucket", "_r1")
 
 

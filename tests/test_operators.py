@@ -211,3 +211,24 @@ def test_lag_by_range_matches_window_lag(spark):
         for j, d in enumerate(rows):
             want[d[1]] = (j > 0, rows[j - 1][2] if j else None)
     assert got == want
+
+
+def test_top_n_above_group_limit_threshold(spark):
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "3")
+    try:
+        data = [("hot" if i % 4 else "cold", i % 97, i) for i in range(1200)]
+        df = spark.createDataFrame(data, "k string, v int, id int")
+        got = groups.top_n_per_group(df, ["k"], [F.col("v").desc(), F.col("id")], 5, buckets=4)
+        want = {}
+        for k, v, i in sorted(data, key=lambda t: (t[0], -t[1], t[2])):
+            want.setdefault(k, []).append(i)
+        assert {(r["k"], r["rank"], r["id"]) for r in got.collect()} == {
+            (k, j + 1, i) for k, ids in want.items() for j, i in enumerate(ids[:5])}
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+
+
+def test_top_n_plan_limits_before_shuffle(spark):
+    df = spark.range(1000).selectExpr("id % 3 AS k", "id AS v")
+    plan = groups.top_n_per_group(df, ["k"], [F.col("v").desc()], 4)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
