@@ -20,7 +20,7 @@ from specweave.schema import NARROW_COLUMNS, WIDE_COLUMNS, WIDE_CONTRACT, WIDE_S
 from specweave.sinks.files import land_raw, write_json_lines, write_sorted
 from specweave.sinks.tables import ParquetTable
 from specweave.sources.files import read_json_lines, read_landed_arrays
-from specweave.sources.tables import load
+from specweave.sources.tables import load, table_path
 
 
 def _table(spark: SparkSession, name: str) -> ParquetTable:
@@ -42,15 +42,15 @@ _ACCEPTED_CTE = f"""a AS (SELECT * FROM (SELECT {WIDE_SELECT}, batch_id, pos, la
 def ensure_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the wide table if absent (here over the loaded rows); run twice, same result."""
     table = _table(spark, "ensure_wide_table")
-    existing = load(spark, tables_dir, "catalog_loaded")
-    table.ensure(WIDE_CONTRACT, existing=existing)
-    return table.ensure(WIDE_CONTRACT, existing=existing)
+    existing = table_path(tables_dir, "catalog_loaded")
+    table.ensure(WIDE_CONTRACT, adopt=existing)
+    return table.ensure(WIDE_CONTRACT, adopt=existing)
 
 
 def append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded table after appending the transformed raw records as a new load."""
     table = _table(spark, "append_load")
-    table.ensure(WIDE_CONTRACT, existing=load(spark, tables_dir, "catalog_loaded"))
+    table.ensure(WIDE_CONTRACT, adopt=table_path(tables_dir, "catalog_loaded"))
     table.append(_accepted_wide(spark, tables_dir), stamp=True, verified=True)
     return table.read()
 
@@ -112,7 +112,7 @@ SELECT {WIDE}, updated_at FROM (
 def incremental_load_new_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows landed after the table's last load, appended once (with batch_id, pos)."""
     table = _table(spark, "incremental_load")
-    table.ensure(WIDE_CONTRACT, existing=load(spark, tables_dir, "catalog_loaded"))
+    table.ensure(WIDE_CONTRACT, adopt=table_path(tables_dir, "catalog_loaded"))
     reports = storage.work_dir(spark, "incremental_reports")
     return etl.incremental_append(load(spark, tables_dir, "spec_records"), table, reports).loaded
 

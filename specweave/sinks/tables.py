@@ -5,6 +5,11 @@ columns (written once, when the table is created); each overwrite starts a new v
 folder and each load (the overwrite's first, then every append) is a ``load=<id>`` folder
 inside it.  A load counts once its ``_SUCCESS`` marker exists, so a failed load is never
 read, and nothing is deleted to truncate: readers see only the newest version.
+
+A table can adopt rows loaded before it was defined, by reference: ``_base`` names
+their location, which counts as the oldest version.  Appending to it starts a version
+that still includes the adopted rows (``<version>/_base``); an overwrite starts one that
+does not.  No adopted row is copied.
 """
 
 from __future__ import annotations
@@ -45,30 +50,52 @@ class ParquetTable:
         fields = [T.StructField(r["column"], T._parse_datatype_string(r["type"]), True) for r in rows]
         return T.StructType(fields), tuple(r["column"] for r in rows if r["required"])
 
-    def ensure(self, contract: Contract, existing: DataFrame | None = None) -> DataFrame:
+    def ensure(self, contract: Contract, adopt: str | None = None) -> DataFrame:
         """Create the table if absent; repeating it changes nothing.
 
-        With ``existing`` rows (a table loaded before definitions were kept), the
-        definition takes their column types, lists their extra columns after the
-        contract's, and the rows are kept as the first load.
+        With ``adopt``, the location of rows loaded before the table was defined, the
+        definition takes their column types and lists their extra columns after the
+        contract's; the rows stay where they are and are read as the table's oldest
+        version.
         """
         if not self.exists():
+            existing = self.spark.read.parquet(adopt) if adopt else None
             rows = _definition_rows(contract, existing)
-            if existing is not None and self.current_version() is None:
-                self._write_load(existing, storage.new_version(self.root), 0)
+            if adopt:
+                self._write_marker(f"{self.root.rstrip('/')}/_base", adopt)
             self.spark.createDataFrame(rows, DEFINITION_SCHEMA).coalesce(1).write.mode("ignore").json(
                 self.definition_path
             )
         return self.definition()
 
+    def _write_marker(self, path: str, target: str) -> None:
+        self.spark.createDataFrame([(target,)], "path string").coalesce(1).write.mode("ignore").json(path)
+
+    def _marker(self, path: str) -> str | None:
+        if not storage.finished(self.spark, path):
+            return None
+        row = self.spark.read.schema("path string").json(path).first()
+        return row["path"] if row else None
+
+    def _version_paths(self, version: str) -> list[str]:
+        base = self._marker(f"{version}/_base")
+        return ([base] if base else []) + self._loads(version)
+
     def current_version(self) -> str | None:
         for name in reversed(storage.list_dirs(self.spark, self.root)):
             if name.startswith(storage.VERSION_PREFIX):
                 path = f"{self.root.rstrip('/')}/{name}"
-                if self._loads(path):
+                if self._version_paths(path):
                     return path
         return None
 
+    def _current_paths(self) -> list[str]:
+        version = self.current_version()
+        if version is not None:
+            return self._version_paths(version)
+        base = self._marker(f"{self.root.rstrip('/')}/_base")
+        return [base] if base else []
+
     def _loads(self, version: str) -> list[str]:
         return [
             f"{version}/{d}" for d in storage.list_dirs(self.spark, version)
@@ -78,10 +105,10 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """All rows of the newest version, in the defined column order and types."""
         schema, _ = self.schema()
-        version = self.current_version()
-        if version is None:
+        paths = self._current_paths()
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*self._loads(version))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _conformed(self, df: DataFrame, verified: bool = False) -> DataFrame:
         schema, required = self.schema()
@@ -111,7 +138,7 @@ class ParquetTable:
                 for d in storage.list_dirs(self.spark, f"{self.root.rstrip('/')}/{v}"):
                     if d.startswith("load=") and d[5:].isdigit():
                         used.append(int(d[5:]))
-        if self.current_version() is not None and "load_id" in self.read().columns:
+        if self._current_paths() and "load_id" in self.read().columns:
             top = self.read().agg(F.max("load_id").alias("m")).first()["m"]
             used.append(int(top or 0))
         return max(used) + 1
@@ -131,12 +158,16 @@ class ParquetTable:
         """Add rows as a new load with a fresh ``load_id`` and ``loaded_at``.
 
         ``loaded_at`` is the load time, or ``not_before`` when that is later.  Required
-        columns are checked first.  Spark commits a load per job, so a failed
-        append leaves no visible rows; the previous contents stay as they were.
+        columns are checked first.  Spark commits a load per job, so a failed append
+        leaves no visible rows; the previous contents stay as they were.
         """
         version = self.current_version()
         if version is None:
-            return self.overwrite(df, stamp, verified)
+            base = self._marker(f"{self.root.rstrip('/')}/_base")
+            if base is None:
+                return self.overwrite(df, stamp, verified)
+            version = storage.new_version(self.root)
+            self._write_marker(f"{version}/_base", base)
         load_id = self.next_load_id()
         rows = self._stamped(df, load_id, not_before) if stamp else df
         return self._write_load(self._conformed(rows, verified), version, load_id)

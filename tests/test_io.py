@@ -219,3 +219,19 @@ def test_request_grid_and_union(spark):
     a = spark.createDataFrame([(1, "x")], "id int, a string")
     b = spark.createDataFrame([(2, "y")], "id int, b string")
     assert sorted(tuple(r) for r in responses.union_batches(a, b).collect()) == [(1, "x", None), (2, None, "y")]
+
+
+def test_table_adopts_rows_without_copying(spark):
+    src = os.path.join(fresh(), "old")
+    rows = _wide_rows(spark, 4).withColumn("load_id", F.lit(7).cast("bigint"))
+    rows.write.parquet(src)
+    table = ParquetTable(spark, fresh())
+    definition = [tuple(r) for r in table.ensure(WIDE_CONTRACT, adopt=src).collect()]
+    assert definition[-1] == (44, "load_id", "bigint", False)
+    assert table.read().count() == 4 and not os.path.exists(os.path.join(table.root, "load=0"))
+    table.append(_wide_rows(spark, 2).withColumn("load_id", F.lit(None).cast("bigint")), stamp=False)
+    assert table.read().count() == 6
+    assert table.next_load_id() == 9
+    table.overwrite(_wide_rows(spark, 1).withColumn("load_id", F.lit(1).cast("bigint")))
+    assert table.read().count() == 1
+    assert spark.read.parquet(src).count() == 4

@@ -81,7 +81,7 @@ def _year(text):
 
 def test_incremental_rerun_appends_nothing(spark, tables):
     table = fresh_table(spark)
-    table.ensure(WIDE_CONTRACT, existing=spark.read.parquet(os.path.join(tables, "catalog_loaded.parquet")))
+    table.ensure(WIDE_CONTRACT, adopt=os.path.join(tables, "catalog_loaded.parquet"))
     first = etl.incremental_append(_spec(spark, tables), table).loaded.count()
     before = table.read().count()
     again = etl.incremental_append(_spec(spark, tables), table).loaded.count()
