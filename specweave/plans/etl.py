@@ -195,3 +195,19 @@ UPSERT_CONTRACT = Contract(
 
 RAW_SCHEMA = RAW_RECORD_SCHEMA
 OPTIONAL = OPTIONAL_COLUMNS
+
+
+def run_etl(raw: DataFrame, table: ParquetTable, variant: str = "wide",
+            reports_root: str | None = None) -> LoadResult:
+    """Run the catalogue ETL on raw records into ``table``.
+
+    ``"wide"`` types the year, derives kilogram weights and overwrites the 43-column
+    table (keeping its definition); ``"narrow"`` conforms to 24 columns, nulls empty
+    optional values and appends.  Both reject rows lacking a required field before
+    writing and return them alongside the rows written.
+    """
+    if variant == "wide":
+        return notebook_load(raw, table, reports_root)
+    if variant == "narrow":
+        return narrow_append(raw, table, reports_root)
+    raise ValueError("variant must be 'wide' or 'narrow'")

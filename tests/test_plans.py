@@ -129,3 +129,13 @@ def test_record_parse_matches_python(spark):
 
     got = sorted((r["response_id"], r["pos"], dict(r["record"])) for r in responses.flatten_records(responses.with_records(df)).collect())
     assert got == [(0, 0, {"Make": "Ñ", "make": " a "}), (0, 1, {}), (2, 0, {})]
+
+
+def test_run_etl_variants(spark, tables):
+    wide = etl.run_etl(_spec(spark, tables), fresh_table(spark), "wide")
+    narrow = etl.run_etl(_spec(spark, tables), fresh_table(spark), "narrow")
+    assert wide.loaded.columns == WIDE_COLUMNS and len(narrow.loaded.columns) == 24
+    total = _spec(spark, tables).count()
+    assert wide.loaded.count() + wide.rejected.count() == total
+    with pytest.raises(ValueError):
+        etl.run_etl(_spec(spark, tables), fresh_table(spark), "other")
