@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from specweave.functions.parse import weight_kg, year_int
 from specweave.jobs.sqltext import WIDE, WIDE_SELECT, kg_sql, measure_sql
 from specweave.operators import catalog
-from specweave.schema import CATALOG_COLUMNS, KG_SUFFIX, OPTIONAL_COLUMNS, WIDE_COLUMNS
+from specweave.schema import KG_SUFFIX, WIDE_COLUMNS
 from specweave.sources.tables import load
 
 PROVENANCE = ["batch_id", "pos", "landed_at"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from specweave.jobs.sqltext import LEN_SQL, OK_SQL
 from specweave.operators import responses as R

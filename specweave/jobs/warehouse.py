@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from specweave import storage
 from specweave.jobs.analytics import wide_subset
 from specweave.jobs.responses import RECORDS_CTE
-from specweave.jobs.sqltext import WIDE, WIDE_SELECT, cols, year_sql
+from specweave.jobs.sqltext import WIDE, WIDE_SELECT, year_sql
 from specweave.operators import records
 from specweave.operators import responses as R
 from specweave.plans import etl
-from specweave.schema import NARROW_COLUMNS, WIDE_COLUMNS, WIDE_CONTRACT, WIDE_SCHEMA
+from specweave.schema import NARROW_COLUMNS, WIDE_COLUMNS, WIDE_CONTRACT
 from specweave.sinks.files import land_raw, write_json_lines, write_sorted
 from specweave.sinks.tables import ParquetTable
 from specweave.sources.files import read_json_lines, read_landed_arrays

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from specweave.functions.parse import measure_value, normal_text, weight_kg
 from specweave.operators.groups import lag_by_range, latest_per_key, rank_by_range, top_n_per_group
-from specweave.schema import CATALOG_COLUMNS, KG_COLUMNS, OPTIONAL_COLUMNS, WIDE_COLUMNS
+from specweave.schema import KG_COLUMNS, OPTIONAL_COLUMNS, WIDE_COLUMNS
 
 KEY = ["make", "model", "year"]
 SPEC_ORDER = ["landed_at", "batch_id", "pos"]

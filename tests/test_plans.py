@@ -7,11 +7,9 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from specweave.functions.parse import weight_kg, year_int
 from specweave.jobs import analytics, records as record_jobs
-from specweave.operators import records
 from specweave.plans import etl
-from specweave.schema import CATALOG_COLUMNS, WIDE_COLUMNS, WIDE_CONTRACT
+from specweave.schema import WIDE_COLUMNS, WIDE_CONTRACT
 from specweave.sinks.tables import ParquetTable
 from tests import landed_reference as ref
 from tests.conftest import data_root
