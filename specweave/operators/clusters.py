@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specweave.storage import checkpoint_dir
+
 
 def deletion_keys(nodes: DataFrame, group: str, text: str) -> DataFrame:
     """(group, node, key, pos): the node itself (pos -1) and each one-character deletion."""
@@ -54,6 +56,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str, text: s
     The edges and each round's labels are checkpointed, so a round reads two small
     tables instead of recomputing the whole lineage.
     """
+    checkpoint_dir(nodes.sparkSession)
     labels = nodes.select(group, F.col(text).alias("node"), F.col(text).alias("label")).distinct()
     labels = labels.checkpoint()
     edges = edges.checkpoint()
@@ -82,6 +85,7 @@ def model_clusters(records: DataFrame) -> DataFrame:
     component, binary order) and the component's number of distinct exact models."""
     from specweave.functions.parse import normal_text
 
+    checkpoint_dir(records.sparkSession)
     pairs = records.filter(F.col("make").isNotNull() & F.col("model").isNotNull()).select(
         F.lower(F.trim("make")).alias("make"), "model"
     ).distinct()

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from specweave.storage import checkpoint_dir
+
 
 def top_n_per_group(
     df: DataFrame,
@@ -75,6 +77,7 @@ def rank_by_range(
     and group).  The input is checkpointed first so both passes see the same ranges.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc() if descending else F.col(value).asc()
     ranged = (
@@ -118,6 +121,7 @@ def lag_by_range(
     most the partition count and are broadcast.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *[F.col(k) for k in keys], *[F.col(o) for o in order])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from specweave.functions.parse import decimal_text
+from specweave.storage import checkpoint_dir
 from specweave.schema import OPTIONAL_COLUMNS, WEIGHT_COLUMNS
 
 
@@ -98,6 +99,7 @@ def rows_at(
 
 def _numbered_by_range(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     spark = df.sparkSession
+    checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(parts, *order)

@@ -71,6 +71,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, set from ``spark.checkpoint.dir`` if the
+    context has none yet; a temporary folder only in local mode when neither is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
