@@ -212,3 +212,73 @@ SELECT batch_id, count(*) AS rows, count(DISTINCT pos) AS distinct_rows,
        count(*) - count(DISTINCT pos) AS extra_rows
 FROM spec_records GROUP BY batch_id HAVING count(*) > count(DISTINCT pos)
 """
+
+
+def measurement_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurement texts that are present but not "number unit" at their start.
+
+    Per measured column (displacement, power, torque, top speed, fuel capacity, seat
+    height, wheelbase, total length) and exact value: the number of distinct records
+    holding it.  Finds units or formats the parser does not read before they reach the
+    warehouse as NULL.
+    """
+    df = spec_records(spark, tables_dir)
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(src).alias("column"), F.col(src).alias("value"), measure_value(src, unit).alias("parsed"))
+        for _, src, unit in MEASUREMENTS
+    ]))
+    vals = df.select("batch_id", "pos", pairs.alias("p")).select("batch_id", "pos", "p.*")
+    bad = vals.filter(F.col("value").isNotNull() & (F.col("value") != "") & F.col("parsed").isNull())
+    return bad.groupBy("column", "value").agg(F.count_distinct("batch_id", "pos").alias("rows"))
+
+
+MEASUREMENT_PARSE_ERRORS_SQL = (
+    "WITH d AS (SELECT DISTINCT batch_id, pos, "
+    + ", ".join(src for _, src, _ in MEASUREMENTS)
+    + " FROM spec_records), v AS ("
+    + " UNION ALL ".join(
+        f"SELECT batch_id, pos, '{src}' AS \"column\", {src} AS value, {measure_sql(src, unit)} AS parsed FROM d"
+        for _, src, unit in MEASUREMENTS
+    )
+    + ") SELECT \"column\", value, count(*) AS rows FROM v"
+    + " WHERE value IS NOT NULL AND value <> '' AND parsed IS NULL GROUP BY ALL"
+)
+
+
+def grid_cell_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per planned make and year: raw records and models found, and models loaded.
+
+    Matches cells on the exact make text and the converted year, to show which parts
+    of the request plan have no catalogue data yet or are not loaded.
+    """
+    grid = load(spark, tables_dir, "request_grid").select("make", "year").distinct()
+    raw = (
+        spec_records(spark, tables_dir)
+        .select("batch_id", "pos", "make", "model", year_int("year").alias("year"))
+        .distinct()
+        .groupBy("make", "year")
+        .agg(F.count(F.lit(1)).alias("raw_records"), F.count_distinct("model").alias("raw_models"))
+    )
+    loaded = (
+        load(spark, tables_dir, "catalog_loaded")
+        .groupBy("make", "year")
+        .agg(F.count_distinct("model").alias("loaded_models"))
+    )
+    out = grid.join(raw, ["make", "year"], "left").join(loaded, ["make", "year"], "left")
+    return out.select(
+        "make", "year",
+        F.coalesce("raw_records", F.lit(0)).cast("bigint").alias("raw_records"),
+        F.coalesce("raw_models", F.lit(0)).cast("bigint").alias("raw_models"),
+        F.coalesce("loaded_models", F.lit(0)).cast("bigint").alias("loaded_models"),
+    )
+
+
+GRID_CELL_COVERAGE_SQL = f"""
+WITH g AS (SELECT DISTINCT make, year FROM request_grid),
+r AS (SELECT make, y AS year, count(*) AS raw_records, count(DISTINCT model) AS raw_models FROM (
+      SELECT DISTINCT batch_id, pos, make, model, {year_sql('year')} AS y FROM spec_records) GROUP BY make, y),
+l AS (SELECT make, year, count(DISTINCT model) AS loaded_models FROM catalog_loaded GROUP BY make, year)
+SELECT g.make, g.year, COALESCE(r.raw_records, 0) AS raw_records, COALESCE(r.raw_models, 0) AS raw_models,
+       COALESCE(l.loaded_models, 0) AS loaded_models
+FROM g LEFT JOIN r ON r.make = g.make AND r.year = g.year LEFT JOIN l ON l.make = g.make AND l.year = g.year
+"""
