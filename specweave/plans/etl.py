@@ -211,3 +211,43 @@ def run_etl(raw: DataFrame, table: ParquetTable, variant: str = "wide",
     if variant == "narrow":
         return narrow_append(raw, table, reports_root)
     raise ValueError("variant must be 'wide' or 'narrow'")
+
+
+def api_to_table(grid: DataFrame, transport, landing_root: str, staging_root: str,
+                 table: ParquetTable, partitions: int | None = None,
+                 reports_root: str | None = None) -> WorkflowResult:
+    """The whole workflow from the API: reuse or extract the raw snapshot, then load.
+
+    When ``landing_root`` holds a finished snapshot it is read and no request is sent;
+    otherwise every grid cell is fetched once from the executors and the raw responses
+    are landed under ``_responses`` before anything reads them (so the failure report
+    and the records never send a request twice); then failed requests are reported and
+    the records are landed as the snapshot (JSON Lines).  The
+    records are then transformed, staged, re-read with the writer's schema, checked and
+    loaded by overwrite, as in :func:`workflow_load`.
+    """
+    from specweave.sources.files import read_or_extract
+    from specweave.sources.rest import fetch_and_land
+
+    spark = grid.sparkSession
+
+    def extract() -> DataFrame:
+        responses = fetch_and_land(grid, transport, f"{landing_root.rstrip('/')}/_responses", partitions)
+        fetched = responses.withColumn("response_id", F.xxhash64("make", "year", "requested_at"))
+        usable, failed = R.split_responses(R.with_records(fetched))
+        keep_reports({"failed_requests": failed.select("make", "year", "status", "reason")}, reports_root)
+        return R.flatten_records(usable.filter(F.col("records").isNotNull()), keep=("make", "year"))
+
+    def read(s, path):
+        return s.read.schema("make string, year int, pos int, record map<string,string>").json(path)
+
+    records_df, reused = read_or_extract(spark, landing_root, extract, land_raw, read)
+    raw = records_df.select(*landed.catalog_fields("record"))
+    wide = records.normalize(raw)
+    staged = write_json_lines(wide, staging_root)
+    restaged = read_json_lines(spark, staged, WIDE_SCHEMA)
+    accepted, rejected = records.require_columns(restaged, WIDE_CONTRACT.required, on_error="return")
+    keep_reports({"rejected": rejected}, reports_root)
+    table.ensure(WIDE_CONTRACT)
+    table.overwrite(accepted, verified=True)
+    return WorkflowResult(table.read(), rejected, {"reused": reused}, None, staged)

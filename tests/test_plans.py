@@ -137,3 +137,36 @@ def test_run_etl_variants(spark, tables):
     assert wide.loaded.count() + wide.rejected.count() == total
     with pytest.raises(ValueError):
         etl.run_etl(_spec(spark, tables), fresh_table(spark), "other")
+
+
+class CountingApi:
+    """A made-up API for the test: two records per cell, an error for one make; every
+    call is logged to a file so calls made on executors can be counted."""
+
+    def __init__(self, log_dir):
+        self.log_dir = log_dir
+
+    def __call__(self, make, year):
+        import uuid
+
+        open(os.path.join(self.log_dir, uuid.uuid4().hex), "w").close()
+        if make == "Broken":
+            return 500, "Internal Server Error"
+        recs = [{"make": make, "model": f"{make} {year} {i}", "year": str(year), "type": "Sport",
+                 "dry_weight": f"{100 + i}.5 kg (221.6 pounds)"} for i in range(2)]
+        return 200, json.dumps(recs)
+
+
+def test_api_to_table_reuses_snapshot(spark):
+    calls = tempfile.mkdtemp(prefix="specweave-calls-")
+    grid = spark.createDataFrame([(m, y) for m in ["Motomel", "Zanella", "Broken"] for y in (2021, 2022)],
+                                 "make string, year int")
+    landing, staging = tempfile.mkdtemp(), tempfile.mkdtemp()
+    reports = os.path.join(tempfile.mkdtemp(), "reports")
+    first = etl.api_to_table(grid, CountingApi(calls), landing, staging, fresh_table(spark), partitions=2,
+                             reports_root=reports)
+    assert first.loaded.count() == 8 and len(os.listdir(calls)) == 6
+    assert spark.read.parquet(os.path.join(reports, "failed_requests")).count() == 2
+    assert {r["dry_weight_kg"] for r in first.loaded.collect()} == {100.5, 101.5}
+    second = etl.api_to_table(grid, CountingApi(calls), landing, staging, fresh_table(spark), partitions=2)
+    assert second.reports["reused"] and second.loaded.count() == 8 and len(os.listdir(calls)) == 6
