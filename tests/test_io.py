@@ -17,7 +17,7 @@ from specweave.sinks.files import land_raw, write_json_lines, write_sorted
 from specweave.sinks.tables import ParquetTable
 from specweave.sources import landed
 from specweave.sources.files import read_json_array, read_json_lines, read_landed_arrays, read_or_extract
-from tests import landed_reference as ref
+from tests import landed_python as ref
 from tests.conftest import data_root
 
 
@@ -180,7 +180,7 @@ def test_cache_check(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_landed_scans_match_reference(spark, scale):
+def test_landed_scans_match_python_reading(spark, scale):
     tables = os.path.join(data_root(), scale)
     docs = pq.read_table(os.path.join(tables, "snapshot_docs.parquet")).to_pylist()
     arrays, lines = [], []

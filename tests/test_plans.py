@@ -11,7 +11,7 @@ from specweave.jobs import analytics, records as record_jobs
 from specweave.plans import etl
 from specweave.schema import WIDE_COLUMNS, WIDE_CONTRACT
 from specweave.sinks.tables import ParquetTable
-from tests import landed_reference as ref
+from tests import landed_python as ref
 from tests.conftest import data_root
 
 
@@ -47,7 +47,7 @@ def test_notebook_load_twice_same_rows(spark, tables):
     assert result.reports["profile"].count() == 41
 
 
-def test_workflow_matches_reference(spark, tables):
+def test_workflow_matches_python_reading(spark, tables):
     docs = pq.read_table(os.path.join(tables, "snapshot_docs.parquet")).to_pylist()
     want = 0
     for d in docs:

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.conftest import data_root
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 MODULES = ["records", "responses", "landed", "analytics", "warehouse", "streams"]
 HELPERS = {"OK_SQL", "LEN_SQL"}
