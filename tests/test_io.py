@@ -235,3 +235,64 @@ def test_table_adopts_rows_without_copying(spark):
     table.overwrite(_wide_rows(spark, 1).withColumn("load_id", F.lit(1).cast("bigint")))
     assert table.read().count() == 1
     assert spark.read.parquet(src).count() == 4
+
+
+def _python_readability(doc):
+    """(readable, records, findings) of one landed file, read in plain Python."""
+    text = doc["content"][1:] if doc["content"].startswith("﻿") else doc["content"]
+    findings = []
+    if doc["path"].endswith(".json"):
+        arrays = ref.arrays(doc["content"])
+        if not text.strip():
+            findings.append((None, "empty"))
+        elif arrays is None:
+            findings.append((None, "malformed"))
+        elif len(arrays) > 1:
+            findings.append((None, "multiple_arrays"))
+        recs = [ref.record(r) for a in (arrays or []) for r in a]
+        return arrays is not None, recs, findings
+    lines = ref.lines(doc["content"])
+    if not text.strip():
+        findings.append((None, "empty"))
+    else:
+        findings += [(n, "malformed") for n, r in lines if r is None]
+    good = [r for _, r in lines if r is not None]
+    return all(r is not None for _, r in lines), good, findings
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_landed_jobs_match_python_reading(spark, scale):
+    tables = os.path.join(data_root(), scale)
+    docs = pq.read_table(os.path.join(tables, "snapshot_docs.parquet")).to_pylist()
+    grid = {(r["make"], r["year"]) for r in pq.read_table(os.path.join(tables, "request_grid.parquet")).to_pylist()}
+    findings, cells, corrupt, streamed = [], {}, {}, []
+    for d in docs:
+        readable, recs, found = _python_readability(d)
+        findings += [(d["doc_id"], n, why) for n, why in found]
+        if d["path"].endswith(".jsonl"):
+            corrupt[d["doc_id"]] = sum(1 for _, r in ref.lines(d["content"]) if r is None)
+        if readable:
+            streamed += [(d["doc_id"], i, r.get("make"), r.get("model"), r.get("year")) for i, r in enumerate(recs)]
+        slug = d["path"].split("make=")[1].split("/")[0]
+        year = int(d["path"].split("/year=")[1][:4])
+        for make, y in grid:
+            if make.lower().replace(" ", "-") == slug and y == year:
+                c = cells.setdefault((make, y), [0, 0, 0])
+                c[0] += 1
+                c[1] += int(readable)
+                c[2] += len(recs) if readable else 0
+    got = sorted((r["doc_id"], r["line_no"] or 0, r["reason"]) for r in landed_jobs.landed_docs_quarantine(spark, tables).collect())
+    assert got == sorted((i, n or 0, why) for i, n, why in findings)
+    check = {(r["make"], r["year"]): (r["files"], r["readable_files"], r["records"], r["action"])
+             for r in landed_jobs.snapshot_cache_check(spark, tables).collect()}
+    assert set(check) == grid
+    for cell in grid:
+        files, readable, recs = cells.get(cell, [0, 0, 0])
+        assert check[cell] == (files, readable, recs, "reuse" if readable else "extract")
+    counts = {r["doc_id"]: r["corrupt_lines"] for r in landed_jobs.json_lines_corrupt_counts(spark, tables).collect()}
+    assert counts == corrupt
+
+    from specweave.jobs import streams
+
+    got_stream = [tuple(r) for r in streams.stream_landed_docs_ingest(spark, tables).collect()]
+    assert sorted(got_stream, key=str) == sorted(streamed, key=str)
