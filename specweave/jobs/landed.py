@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from specweave.sources import landed
 from specweave.sources.tables import load
@@ -46,10 +45,3 @@ def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records of readable landed files with doc_id and pos, as 41 text columns."""
     recs = landed.doc_records(snapshot_docs(spark, tables_dir))
     return recs.select("doc_id", "pos", *landed.catalog_fields("record"))
-
-
-def landed_make_year(path_col: str = "path"):
-    return (
-        F.regexp_extract(path_col, r"make=([^/]+)/", 1),
-        F.regexp_extract(path_col, r"/year=([0-9]{4})/", 1).try_cast("int"),
-    )

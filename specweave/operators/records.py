@@ -15,7 +15,6 @@ from specweave.schema import (
     OPTIONAL_COLUMNS,
     REQUIRED_COLUMNS,
     WEIGHT_COLUMNS,
-    WIDE_COLUMNS,
     Contract,
 )
 
@@ -143,9 +142,10 @@ def wide_records(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return wide.filter(F.col("make").isNotNull() & F.col("model").isNotNull() & F.col("year").isNotNull())
 
 
-def distinct_records(df: DataFrame, key: Sequence[str] = ("batch_id", "pos")) -> DataFrame:
-    """Drop exact copies, using ``key`` that identifies a row (copies share it)."""
-    return df.dropDuplicates(list(key))
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Drop exact copies of rows.
 
-
-WIDE_ORDER = WIDE_COLUMNS
+    A hash distinct over the row: no sort, and rows sharing their identity (batch_id
+    and pos for raw records) are copies, so nothing else is merged.
+    """
+    return df.distinct()

@@ -18,8 +18,6 @@ from specweave.operators import responses as R
 from specweave.schema import (
     CATALOG_COLUMNS,
     NARROW_CONTRACT,
-    OPTIONAL_COLUMNS,
-    RAW_RECORD_SCHEMA,
     WIDE_COLUMNS,
     WIDE_CONTRACT,
     WIDE_SCHEMA,
@@ -193,9 +191,6 @@ UPSERT_CONTRACT = Contract(
 )
 
 
-RAW_SCHEMA = RAW_RECORD_SCHEMA
-OPTIONAL = OPTIONAL_COLUMNS
-
 
 def run_etl(raw: DataFrame, table: ParquetTable, variant: str = "wide",
             reports_root: str | None = None) -> LoadResult:

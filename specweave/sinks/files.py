@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from specweave import storage
 
@@ -78,7 +77,3 @@ def write_sorted(
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     df.repartition(n).sortWithinPartitions(*sort_by).write.parquet(path)
     return path
-
-
-def landed_schema(keys: Sequence[T.StructField]) -> T.StructType:
-    return T.StructType([T.StructField("value", T.StringType())] + list(keys))

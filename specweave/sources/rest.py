@@ -10,7 +10,6 @@ landed) before use: a task retry or a second action would send the requests agai
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import sys
 import time
 import urllib.error
@@ -92,11 +91,6 @@ def fetch_responses(grid: DataFrame, transport: Callable, partitions: int | None
     return cells.mapInPandas(_fetch_batches(transport), RESPONSE_COLUMNS)
 
 
-def records_body(records: list[dict]) -> str:
-    """JSON array text of records, as the API sends it."""
-    return json.dumps(records, ensure_ascii=False)
-
-
 def fetch_and_land(grid: DataFrame, transport: Callable, root: str, partitions: int | None = None) -> DataFrame:
     """Fetch every cell once and land the responses before anything reads them.
 
