@@ -170,3 +170,12 @@ def test_api_to_table_reuses_snapshot(spark):
     assert {r["dry_weight_kg"] for r in first.loaded.collect()} == {100.5, 101.5}
     second = etl.api_to_table(grid, CountingApi(calls), landing, staging, fresh_table(spark), partitions=2)
     assert second.reports["reused"] and second.loaded.count() == 8 and len(os.listdir(calls)) == 6
+
+
+def test_command_line_runs_a_job(spark, tables):
+    from specweave.__main__ import available, main
+
+    assert "records.normalize_wide" in available() and len(available()) >= 70
+    out = os.path.join(tempfile.mkdtemp(), "rows")
+    assert main(["records.row_count", tables, out]) == 0
+    assert spark.read.parquet(out).first()["total_rows"] == _spec(spark, tables).count()
