@@ -47,7 +47,7 @@ class ParquetTable:
 
     def schema(self) -> tuple[T.StructType, tuple[str, ...]]:
         rows = self.definition().collect()
-        fields = [T.StructField(r["column"], T._parse_datatype_string(r["type"]), True) for r in rows]
+        fields = [T.StructField(r["column"], T.DataType.fromDDL(r["type"]), True) for r in rows]
         return T.StructType(fields), tuple(r["column"] for r in rows if r["required"])
 
     def ensure(self, contract: Contract, adopt: str | None = None) -> DataFrame:

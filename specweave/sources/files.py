@@ -41,7 +41,7 @@ def read_landed_arrays(
     (NULL for a file that is not wholly arrays of objects).
     """
     if isinstance(partition_schema, str):
-        partition_schema = T._parse_datatype_string(partition_schema)
+        partition_schema = T.DataType.fromDDL(partition_schema)
     schema = T.StructType([T.StructField("value", T.StringType())] + partition_schema.fields)
     files = spark.read.schema(schema).text(path, wholetext=True)
     return files.select(
