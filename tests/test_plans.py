@@ -111,7 +111,7 @@ def test_normalize_plan_has_no_python_and_no_exchange(spark, tables):
 def test_scan_reads_only_needed_columns(spark, tables):
     df = record_jobs.year_cast(spark, tables)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<year:string,batch_id:bigint,pos:int>" in plan or "dry_weight" not in plan
+    assert "ReadSchema: struct<year:string,batch_id:bigint,pos:int>" in plan
 
 
 def test_duplicate_report_scans_once(spark, tables):
@@ -179,3 +179,33 @@ def test_command_line_runs_a_job(spark, tables):
     out = os.path.join(tempfile.mkdtemp(), "rows")
     assert main(["records.row_count", tables, out]) == 0
     assert spark.read.parquet(out).first()["total_rows"] == _spec(spark, tables).count()
+
+
+def _exec_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_per_key_reduces_before_the_shuffle(spark, tables):
+    plan = _exec_plan(analytics.latest_spec_per_model(spark, tables))
+    exchange = plan.index("Exchange hashpartitioning(make")
+    assert "partial_max" in plan[exchange:]
+
+
+def test_summaries_combine_before_the_shuffle(spark, tables):
+    plan = _exec_plan(analytics.make_year_summary(spark, tables))
+    assert plan.count("Exchange") == 3 and "partial_count" in plan
+    assert "ReadSchema: struct<make:string,model:string,year:string,dry_weight:string,batch_id:bigint,pos:int" in plan
+
+
+def test_parse_jobs_have_no_exchange(spark, tables):
+    for job in (record_jobs.year_cast, record_jobs.weight_kg_parse, record_jobs.measurement_parse):
+        plan = _exec_plan(job(spark, tables))
+        assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_incremental_filter_reaches_the_scan(spark, tables):
+    from pyspark.sql import functions as F
+
+    mark = spark.read.parquet(os.path.join(tables, "catalog_loaded.parquet")).agg(F.max("loaded_at")).first()[0]
+    df = _spec(spark, tables).filter(F.col("landed_at") > F.lit(mark))
+    assert "PushedFilters: [IsNotNull(landed_at), GreaterThan(landed_at," in _exec_plan(df)
