@@ -52,7 +52,7 @@ def land_raw(
     first = body.groupBy(*keys).agg(F.min("_k").alias("_first"))
     lines = body.join(first, keys).select(
         *keys, F.lit(0).alias("_tail"), "_k",
-        F.concat(F.when(F.col("_k") == F.col("_first"), F.lit("[")).otherwise(F.lit(",")), F.col("_json")).alias("value"),
+        F.concat(F.when(F.col("_k").eqNullSafe(F.col("_first")), F.lit("[")).otherwise(F.lit(",")), F.col("_json")).alias("value"),
     )
     closing = first.select(*keys, F.lit(1).alias("_tail"), F.col("_first").alias("_k"), F.lit("]").alias("value"))
     out = (

@@ -296,3 +296,13 @@ def test_landed_jobs_match_python_reading(spark, scale):
 
     got_stream = [tuple(r) for r in streams.stream_landed_docs_ingest(spark, tables).collect()]
     assert sorted(got_stream, key=str) == sorted(streamed, key=str)
+
+
+def test_land_raw_with_null_order_values(spark):
+    recs = spark.createDataFrame(
+        [("A", 2020, None, {"model": "n"}), ("A", 2020, 1, {"model": "m1"}), ("A", 2020, 0, {"model": "m0"})],
+        "make string, year int, pos int, record map<string,string>",
+    )
+    path = land_raw(recs, fresh(), array_by=["make", "year"], order_by=["pos"])
+    files = read_landed_arrays(spark, path, "make string, year int").collect()
+    assert [dict(x)["model"] for x in files[0]["records"]] == ["n", "m0", "m1"]
