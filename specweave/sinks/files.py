@@ -36,10 +36,12 @@ def land_raw(
     Without ``array_by`` the rows are written as JSON Lines.  With ``array_by`` every
     group (e.g. make and year) becomes one file ``<col>=<value>/.../part-*.txt`` holding
     one JSON array, one element per line.  The array is streamed, never built in memory:
-    an aggregate finds each group's first element, each record becomes a line prefixed by
-    "[" or ",", and a closing "]" line is sorted last; the rows are then hash-partitioned
-    by the group so each group is written by one task as one file.  The snapshot counts as
-    finished only when Spark's ``_SUCCESS`` marker appears after all files are written.
+    an aggregate finds each group's first and last element, each record becomes a line
+    prefixed by "[" or "," (the last one closed by "]"), and the lines are
+    hash-partitioned by the group and sorted, so each group is written by one task as
+    one file.  The snapshot counts as finished only when Spark's ``_SUCCESS`` marker
+    appears after all files are written.  ``order_by`` should identify a record within
+    its group (e.g. response id and position); the record text breaks remaining ties.
     """
     path = storage.new_version(root)
     if not array_by:
@@ -47,20 +49,19 @@ def land_raw(
         return path
     keys = list(array_by)
     order = [F.col(o) if isinstance(o, str) else o for o in order_by]
-    sort_key = F.struct(*order, F.to_json(F.col(record))) if order else F.to_json(F.col(record))
-    body = df.select(*keys, sort_key.alias("_k"), F.to_json(F.col(record)).alias("_json"))
-    first = body.groupBy(*keys).agg(F.min("_k").alias("_first"))
-    lines = body.join(first, keys).select(
-        *keys, F.lit(0).alias("_tail"), "_k",
-        F.concat(F.when(F.col("_k").eqNullSafe(F.col("_first")), F.lit("[")).otherwise(F.lit(",")), F.col("_json")).alias("value"),
-    )
-    closing = first.select(*keys, F.lit(1).alias("_tail"), F.col("_first").alias("_k"), F.lit("]").alias("value"))
-    out = (
-        lines.unionByName(closing)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, "_tail", "_k")
-        .select(*keys, "value")
+    text = F.to_json(F.col(record))
+    sort_key = F.struct(*order, text) if order else F.struct(text)
+    body = df.select(*keys, sort_key.alias("_k"), text.alias("_json"))
+    bounds = body.groupBy(*keys).agg(F.min("_k").alias("_first"), F.max("_k").alias("_last"))
+    lines = body.join(bounds, keys).select(
+        *keys, "_k",
+        F.concat(
+            F.when(F.col("_k").eqNullSafe(F.col("_first")), F.lit("[")).otherwise(F.lit(",")),
+            F.col("_json"),
+            F.when(F.col("_k").eqNullSafe(F.col("_last")), F.lit("\n]")).otherwise(F.lit("")),
+        ).alias("value"),
     )
+    out = lines.repartition(*keys).sortWithinPartitions(*keys, "_k").select(*keys, "value")
     out.write.partitionBy(*keys).text(path)
     return path
 

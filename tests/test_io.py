@@ -52,6 +52,9 @@ def test_land_raw_one_array_per_group(spark):
     got = {(r["make"], r["year"]): [dict(x)["model"] for x in r["records"]] for r in files}
     assert got == {("A", 2020): ["m0", "m1", "m2", "m3", "m4", "m9"], ("B c", 2021): ["only"]}
     assert storage.finished(spark, path)
+    local = path.replace("file:", "", 1)
+    for group in ["make=A/year=2020", "make=B c/year=2021"]:
+        assert len([f for f in os.listdir(os.path.join(local, group)) if f.endswith(".txt")]) == 1
 
 
 def test_write_sorted_files_are_sorted(spark):
@@ -306,3 +309,4 @@ def test_land_raw_with_null_order_values(spark):
     path = land_raw(recs, fresh(), array_by=["make", "year"], order_by=["pos"])
     files = read_landed_arrays(spark, path, "make string, year int").collect()
     assert [dict(x)["model"] for x in files[0]["records"]] == ["n", "m0", "m1"]
+    assert len(files) == 1
