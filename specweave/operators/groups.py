@@ -98,7 +98,7 @@ def rank_by_range(
             F.lit(0),
         ),
     ).drop("_n")
-    out = local.join(before, ["_pid", *keys])
+    out = join_small(local, before, ["_pid", *keys])
     return out.withColumn(rank_col, (F.col("_before") + F.col("_local")).cast("int")).drop(
         "_pid", "_local", "_before"
     )
@@ -153,3 +153,15 @@ def lag_by_range(
     })
     out = out.withColumn("_has_prev", ~first_in_range | crosses)
     return out.drop("_pid", "_rn", "_carry")
+
+
+def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 200_000) -> DataFrame:
+    """Join ``df`` with a per-group table that is usually tiny (one row per group).
+
+    The small side is counted first; within ``max_rows`` it is broadcast, so a hot group
+    costs nothing extra and ``df`` is not shuffled.  Beyond that it is an ordinary join,
+    which adaptive execution can still split for skew.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return df.join(small, on, how)

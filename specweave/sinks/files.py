@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specweave import storage
+from specweave.operators.groups import join_small
 
 # Timestamps keep their microseconds in JSON text (the default format stops at millis).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -53,7 +54,7 @@ def land_raw(
     sort_key = F.struct(*order, text) if order else F.struct(text)
     body = df.select(*keys, sort_key.alias("_k"), text.alias("_json"))
     bounds = body.groupBy(*keys).agg(F.min("_k").alias("_first"), F.max("_k").alias("_last"))
-    lines = body.join(bounds, keys).select(
+    lines = join_small(body, bounds, keys).select(
         *keys, "_k",
         F.concat(
             F.when(F.col("_k").eqNullSafe(F.col("_first")), F.lit("[")).otherwise(F.lit(",")),
