@@ -158,10 +158,12 @@ def lag_by_range(
 def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 200_000) -> DataFrame:
     """Join ``df`` with a per-group table that is usually tiny (one row per group).
 
-    The small side is counted first; within ``max_rows`` it is broadcast, so a hot group
+    The small side is computed once and cached (a few rows; lost blocks are recomputed
+    from its lineage), then counted; within ``max_rows`` it is broadcast, so a hot group
     costs nothing extra and ``df`` is not shuffled.  Beyond that it is an ordinary join,
     which adaptive execution can still split for skew.
     """
+    small = small.cache()
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return df.join(small, on, how)
