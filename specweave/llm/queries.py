@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from specweave.llm import embeddings, packing, simhash, warc
+from specweave.llm import contamination, embeddings, licenses, packing, secrets, simhash, toxicity, warc
 from specweave.sources.tables import load
 from specweave.storage import work_dir
 
@@ -21,6 +22,20 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(load(spark, tables_dir, "embeddings"))
 
 
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that never saw the held-out fifth of ids."""
+    docs = load(spark, tables_dir, "documents")
+    model = toxicity.learn_toxicity(toxicity.labelled_sample(docs, load(spark, tables_dir, "labels")))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and spans of secrets in every document."""
+    return secrets.scan_secrets(load(spark, tables_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(load(spark, tables_dir, "documents"))
@@ -29,3 +44,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     return packing.pack_documents(load(spark, tables_dir, "documents"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices found in documents."""
+    return licenses.find_licenses(load(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, and which."""
+    return contamination.contained_items(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
