@@ -55,7 +55,7 @@ def find_licenses(
         .withColumn("words", _words(F.col("passage")))
         .filter(F.get("words", F.lit(0)) != "")
         .withColumn("bigrams", _bigrams("words"))
-        .withColumn("size", F.size("bigrams"))
+        .withColumn("size", F.coalesce(F.size("bigrams"), F.lit(0)))
     )
     shared = F.size(F.array_intersect("bigrams", "wanted"))
     # The templates are a fixed list, whatever the number of documents.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specweave.llm import contamination, embeddings, licenses, packing, secrets, simhash, toxicity, warc
+from specweave.llm import contamination, embeddings, licenses, lines, packing, secrets, simhash, toxicity, warc
 from specweave.sources.tables import load
 from specweave.storage import work_dir
 
@@ -54,3 +54,8 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, and which."""
     return contamination.contained_items(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's lines that no earlier line resembles, and how many went."""
+    return lines.drop_repeated_lines(load(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from specweave.llm.forest import chain_links
@@ -160,8 +160,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, radius: int = 2, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows of ``docs`` that are first of their group: the row with the group's
-    smallest id.  Rows without an id stay when nothing with an id is in their group, and
-    rows that repeat the smallest id all stay."""
+    smallest id.  Of rows that repeat an id and text one stays.  Of rows without an
+    id, which no group can name, one of each text stays."""
     groups = near_duplicate_groups(docs, shingle_words, radius, doc_id, text)
     later = groups.filter(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias("_later")).distinct()
-    return docs.join(later, docs[doc_id] == later["_later"], "left_anti")
+    kept = docs.join(later, docs[doc_id] == later["_later"], "left_anti")
+    same = Window.partitionBy(doc_id, F.xxhash64(text)).orderBy(F.lit(0))
+    return kept.withColumn("_copy", F.row_number().over(same)).filter("_copy = 1").drop("_copy")
