@@ -25,14 +25,20 @@ from specweave.storage import checkpoint_dir
 RARITY_CLASSES = 1 << 16
 
 
-def _lines(docs: DataFrame, shingle_words: int, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, line, words, shingles) of every line with words."""
+def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc_id, line, content) of every line of the documents with an id."""
+    return docs.filter(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "content")
+    )
+
+
+def _shingled(lines: DataFrame, shingle_words: int) -> DataFrame:
+    """Lines with words, their content replaced by ``words`` and ``shingles``."""
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
     shingle = lambda k: F.xxhash64(*[F.get("words", k + j) for j in range(shingle_words)])
     return (
-        docs.filter(F.col(doc_id).isNotNull())
-        .select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "content"))
-        .select("doc_id", "line", F.array_remove(F.split(F.lower("content"), r"\s+"), "").alias("words"))
+        lines.withColumn("words", F.array_remove(F.split(F.lower("content"), r"\s+"), ""))
+        .drop("content")
         .filter(F.size("words") > 0)
         .withColumn("shingles", F.array_distinct(F.transform(starts, shingle)))
     )
@@ -51,6 +57,11 @@ def _commonness(lines: DataFrame) -> F.Column:
     return F.lit(bytes(levels))
 
 
+def _short(shingle: F.Column) -> F.Column:
+    """A shingle's hash in half the bytes, for finding candidates only."""
+    return F.pmod(shingle, F.lit((1 << 31) - 1)).cast("int")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The ids of the later lines of those ``pairs`` (a, b) that are similar enough."""
     side = lambda x: sets.select(*[F.col(c).alias(f"{x}{c}") for c in ("id", "place", "shingles")])
@@ -70,7 +81,8 @@ def repeated_lines(
     id are left out, and rows that repeat an id and text count once.
     """
     checkpoint_dir(docs.sparkSession)
-    lines = _lines(docs, shingle_words, doc_id, text)
+    contents = _lines(docs, doc_id, text)
+    lines = _shingled(contents, shingle_words)
     keyed = lines.select(
         "doc_id", "line", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"), "shingles"
     )
@@ -78,7 +90,7 @@ def repeated_lines(
     levels = _commonness(lines)
     level = lambda s: F.substring(levels, F.pmod(s, F.lit(RARITY_CLASSES)).cast("int") + 1, F.lit(1))
     ranked = F.sort_array(F.transform("shingles", lambda s: F.struct(level(s), s.alias("s"))))
-    prefix = F.transform(F.slice(ranked, 1, n - F.ceil(n * least_jaccard - 1e-9).cast("int") + 1), lambda x: x["s"])
+    prefix = F.transform(F.slice(ranked, 1, n - F.ceil(n * least_jaccard - 1e-9).cast("int") + 1), lambda x: _short(x["s"]))
     distinct = (
         keyed.select("h1", "h2", F.struct("doc_id", "line", n.alias("n"), prefix.alias("prefix")).alias("first"))
         .groupBy("h1", "h2")
@@ -91,19 +103,22 @@ def repeated_lines(
         F.struct("doc_id", "line") != F.col("first")
     ).select("doc_id", "line")
 
-    entries = distinct.select("id", "copies", "n", F.posexplode("prefix").alias("at", "shingle"))
+    entries = distinct.select("id", "copies", F.explode("prefix").alias("shingle"))
     hubs = entries.groupBy("shingle").agg(
         F.count("*").alias("members"), F.max_by("id", "copies").alias("hub")
     ).filter("members > 1").checkpoint()
     met = entries.drop("copies").join(hubs, "shingle").checkpoint()
     wanted = met.select("id").distinct().join(distinct.select("id", "doc_id", "line"), "id")
-    sets = lines.drop("words").join(wanted, ["doc_id", "line"]).groupBy("id").agg(
+    # The join moves the lines themselves, which take less room than their shingles.
+    sets = _shingled(contents.join(wanted, ["doc_id", "line"]), shingle_words).groupBy("id").agg(
         F.min(F.struct("doc_id", "line")).alias("place"), F.first("shingles").alias("shingles")
     ).checkpoint()
 
     to_hub = met.filter("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     settled = _similar(to_hub, sets, least_jaccard).distinct().checkpoint()
-    crowd = met.filter("members > 2").join(sets.select("id", "place"), "id").drop("members", "hub").checkpoint()
+    crowd = met.filter("members > 2").join(
+        distinct.select("id", "n", "prefix", F.struct("doc_id", "line").alias("place")), "id"
+    ).select("id", "shingle", "n", "place", (F.array_position("prefix", F.col("shingle")) - 1).alias("at")).checkpoint()
     late = crowd.join(settled, "id", "left_anti").select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "at", "place")])
     early = crowd.select("shingle", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "at", "place")])
     fewer, more = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
