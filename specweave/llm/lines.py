@@ -25,6 +25,11 @@ from specweave.storage import checkpoint_dir
 RARITY_CLASSES = 1 << 16
 
 
+#: A table of at most this many small rows is sent to all workers, instead of moving
+#: every text to meet it; larger ones are joined by a shuffle.
+SENT_ROWS = 1_000_000
+
+
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, line, content) of every line of the documents with an id."""
     return docs.filter(F.col(doc_id).isNotNull()).select(
@@ -108,8 +113,9 @@ def repeated_lines(
         F.count("*").alias("members"), F.max_by("id", "copies").alias("hub")
     ).filter("members > 1").checkpoint()
     met = entries.drop("copies").join(hubs, "shingle").checkpoint()
-    wanted = met.select("id").distinct().join(distinct.select("id", "doc_id", "line"), "id")
-    # The join moves the lines themselves, which take less room than their shingles.
+    wanted = met.select("id").distinct().join(distinct.select("id", "doc_id", "line"), "id").checkpoint()
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT_ROWS else wanted
+    # A shuffle moves the lines themselves, which take less room than their shingles.
     sets = _shingled(contents.join(wanted, ["doc_id", "line"]), shingle_words).groupBy("id").agg(
         F.min(F.struct("doc_id", "line")).alias("place"), F.first("shingles").alias("shingles")
     ).checkpoint()
@@ -140,6 +146,8 @@ def drop_repeated_lines(
     gone = repeated_lines(docs, shingle_words, least_jaccard, doc_id, text).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set("line").alias("_gone")
     ).checkpoint()
+    removed = gone.agg(F.coalesce(F.sum(F.size("_gone")), F.lit(0))).first()[0]
+    gone = F.broadcast(gone) if removed <= SENT_ROWS else gone
     left = F.filter(F.split(F.col(text), "\n"), lambda _, k: ~F.array_contains("_gone", k))
     rows = docs.drop("removed_lines").join(gone, F.col(doc_id) == F.col("_id"), "left")
     return rows.withColumns({

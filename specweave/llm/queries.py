@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specweave.llm import contamination, embeddings, licenses, lines, packing, secrets, simhash, toxicity, warc
+from specweave.llm import contamination, embeddings, licenses, lines, packing, secrets, simhash, suffixes, toxicity, warc
 from specweave.sources.tables import load
 from specweave.storage import work_dir
 
@@ -59,3 +59,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's lines that no earlier line resembles, and how many went."""
     return lines.drop_repeated_lines(load(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    return suffixes.repeated_passages(load(spark, tables_dir, "documents"))
