@@ -67,13 +67,31 @@ def _short(shingle: F.Column) -> F.Column:
     return F.pmod(shingle, F.lit((1 << 31) - 1)).cast("int")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+def _possible(least: float) -> F.Column:
+    """Whether the lengths of two lines and the places of a shingle that they share leave
+    room for the similarity."""
+    fewer, more = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
+    shared = F.least("a_at", "b_at") + F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
+    return (fewer >= least * more - 1e-9) & (shared >= least / (1 + least) * (fewer + more) - 1e-9)
+
+
+def _similar(pairs: DataFrame, distinct: DataFrame, contents: DataFrame, shingle_words: int, least: float) -> DataFrame:
     """The ids of the later lines of those ``pairs`` (a, b) that are similar enough."""
+    pairs = pairs.distinct().checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
+        distinct.select("id", "doc_id", "line", "h1"), "id"
+    ).checkpoint()
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT_ROWS else wanted
+    # A shuffle moves the lines themselves, which take less room than their shingles.
+    sets = _shingled(contents.join(wanted, ["doc_id", "line"]), shingle_words).filter(
+        F.xxhash64("words") == F.col("h1")
+    ).select("id", F.struct("doc_id", "line").alias("place"), "shingles").checkpoint()
     side = lambda x: sets.select(*[F.col(c).alias(f"{x}{c}") for c in ("id", "place", "shingles")])
     shared = F.size(F.array_intersect("ashingles", "bshingles"))
     both = pairs.join(side("a"), F.col("a") == F.col("aid")).join(side("b"), F.col("b") == F.col("bid"))
     alike = shared >= least * (F.size("ashingles") + F.size("bshingles") - shared) - 1e-9
-    return both.filter(alike).select(F.when(F.col("aplace") > F.col("bplace"), F.col("a")).otherwise(F.col("b")).alias("id"))
+    later = F.when(F.col("aplace") > F.col("bplace"), F.col("a")).otherwise(F.col("b"))
+    return both.filter(alike).select(later.alias("id")).distinct().checkpoint()
 
 
 def repeated_lines(
@@ -112,28 +130,24 @@ def repeated_lines(
     hubs = entries.groupBy("shingle").agg(
         F.count("*").alias("members"), F.max_by("id", "copies").alias("hub")
     ).filter("members > 1").checkpoint()
-    met = entries.drop("copies").join(hubs, "shingle").checkpoint()
-    wanted = met.select("id").distinct().join(distinct.select("id", "doc_id", "line"), "id").checkpoint()
-    wanted = F.broadcast(wanted) if wanted.count() <= SENT_ROWS else wanted
-    # A shuffle moves the lines themselves, which take less room than their shingles.
-    sets = _shingled(contents.join(wanted, ["doc_id", "line"]), shingle_words).groupBy("id").agg(
-        F.min(F.struct("doc_id", "line")).alias("place"), F.first("shingles").alias("shingles")
-    ).checkpoint()
-
-    to_hub = met.filter("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    settled = _similar(to_hub, sets, least_jaccard).distinct().checkpoint()
-    crowd = met.filter("members > 2").join(
+    at = lambda prefix: F.array_position(prefix, F.col("shingle")) - 1
+    met = entries.drop("copies").join(hubs, "shingle").join(
         distinct.select("id", "n", "prefix", F.struct("doc_id", "line").alias("place")), "id"
-    ).select("id", "shingle", "n", "place", (F.array_position("prefix", F.col("shingle")) - 1).alias("at")).checkpoint()
-    late = crowd.join(settled, "id", "left_anti").select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "at", "place")])
-    early = crowd.select("shingle", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "at", "place")])
-    fewer, more = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
-    possible = F.least("a_at", "b_at") + F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
-    needed = least_jaccard / (1 + least_jaccard) * (fewer + more) - 1e-9
-    rest = late.join(early, "shingle").filter(
-        (F.col("b_place") < F.col("a_place")) & (fewer >= least_jaccard * more - 1e-9) & (possible >= needed)
-    ).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
-    near = settled.unionByName(_similar(rest, sets, least_jaccard)).distinct()
+    ).select("shingle", "members", "hub", "id", "n", at("prefix").alias("at"), "place").checkpoint()
+
+    late = met.select("shingle", "members", "hub", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "at", "place")])
+    hub = distinct.select(F.col("id").alias("hub"), F.col("n").alias("b_n"), "prefix")
+    to_hub = late.filter("a_id != hub").join(hub, "hub").withColumn("b_at", at("prefix")).filter(_possible(least_jaccard))
+    settled = _similar(
+        to_hub.select(F.col("a_id").alias("a"), F.col("hub").alias("b")), distinct, contents, shingle_words, least_jaccard
+    )
+    early = met.filter("members > 2").select("shingle", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "at", "place")])
+    rest = late.filter("members > 2").join(settled, F.col("a_id") == F.col("id"), "left_anti").join(early, "shingle").filter(
+        (F.col("b_place") < F.col("a_place")) & (F.col("b_id") != F.col("hub")) & _possible(least_jaccard)
+    )
+    near = settled.unionByName(_similar(
+        rest.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), distinct, contents, shingle_words, least_jaccard
+    ))
     return equal.unionByName(near.join(distinct, "id").select("doc_id", "line")).distinct()
 
 
