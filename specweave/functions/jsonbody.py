@@ -1,14 +1,18 @@
 """JSON text handling for API response bodies and landed raw files.
 
 Spark's JSON reader stops after the first root value, so "[...] junk" would parse.  To
-check that a text is *wholly* one JSON value, the text is wrapped in an outer array and
-parsed again: trailing text or a second value then fails the parse.
+check that a text is *wholly* one JSON value, it is put into an outer array before an end
+marker: trailing text, a second value or a stray bracket then hides the marker.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 RECORD_MAP = "map<string,string>"
 _BOM = "﻿"
@@ -23,14 +27,21 @@ def strip_bom(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), "^" + _BOM, "")
 
 
-def _wrapped(c: Column) -> Column:
-    return F.concat(F.lit("["), c, F.lit("]"))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_end_of_text"
+
+
+def _only_value(c: Column, kind: str, marker: str) -> Column:
+    """The text's value when it is wholly one value of type ``kind``, else NULL."""
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit(f",{marker}]")), f"array<{kind}>", _STRICT)
+    end = F.to_json(F.array(F.get(parsed, F.lit(1))))
+    return F.when((F.size(parsed) == 2) & (end == f"[{marker}]"), parsed.getItem(0))
 
 
 def array_length(c: str | Column) -> Column:
     """Element count when the whole text is exactly one JSON array, else NULL."""
-    c = _col(c)
-    return F.when(F.json_array_length(_wrapped(c)) == 1, F.json_array_length(c))
+    value = _only_value(_col(c), "array<string>", f'["{_END}"]')
+    return F.when(value.isNotNull(), F.size(value))
 
 
 def is_json_array(c: str | Column) -> Column:
@@ -48,32 +59,53 @@ def json_objects(c: str | Column) -> Column:
     Each record is a map from key to its value as text; keys holding JSON null are left
     out.  A JSON object, a truncated array or an array holding non-objects gives NULL.
     """
-    parsed = F.from_json(_wrapped(_col(c)), f"array<array<{RECORD_MAP}>>")
-    records = F.when(F.size(parsed) == 1, parsed.getItem(0))
+    records = _only_value(_col(c), f"array<{RECORD_MAP}>", f'[{{"{_END}":"1"}}]')
     valid = F.when(~F.exists(records, lambda r: r.isNull()), records)
     return _drop_null_values(valid)
 
 
+def _refuse(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+@F.pandas_udf(StringType())
+def joined_arrays(texts: pd.Series) -> pd.Series:
+    """One array of all the arrays that a text holds between white space, else NULL."""
+    decoder = json.JSONDecoder(parse_constant=_refuse)
+
+    def joined(text: str | None) -> str | None:
+        parts, at = [], 0
+        while text and text[at:].strip(" \t\r\n"):
+            at += len(text[at:]) - len(text[at:].lstrip(" \t\r\n"))
+            try:
+                value, end = decoder.raw_decode(text, at)
+            except (ValueError, RecursionError):
+                return None
+            if not isinstance(value, list):
+                return None
+            parts.append(text[at:end])
+            at = end
+        return f"[{','.join(parts)}]" if parts else None
+
+    return texts.map(joined, na_action="ignore").astype(object).where(lambda x: x.notna(), None)
+
+
 def json_object_arrays(c: str | Column) -> Column:
     """Arrays of a text holding one or more JSON arrays of objects separated by white space.
 
-    Returns an array of record arrays (NULL when the text does not parse wholly so).  The
-    separators ``] [`` between arrays become commas, and the result is parsed as one outer
-    array; text that is not such a sequence of arrays fails the parse.
+    Returns an array of record arrays (NULL when the text does not parse wholly so).  Only
+    texts that are not simply one array go through the Python parser.
     """
     c = _col(c)
-    joined = F.regexp_replace(c, r"(?<=[}\[\s])\]\s*\[(?=\s*[{\]])", "],[")
-    parsed = F.from_json(_wrapped(joined), f"array<array<{RECORD_MAP}>>")
-    ok = (F.size(parsed) >= 1) & ~F.exists(
-        parsed, lambda a: a.isNull() | F.exists(a, lambda r: r.isNull())
-    )
-    return F.when(ok, F.transform(parsed, _drop_null_values))
+    one = json_objects(c)
+    several = F.from_json(joined_arrays(F.when(one.isNull(), c)), f"array<array<{RECORD_MAP}>>", _STRICT)
+    ok = (F.size(several) >= 1) & ~F.exists(several, lambda a: a.isNull() | F.exists(a, lambda r: r.isNull()))
+    return F.when(one.isNotNull(), F.array(one)).otherwise(F.when(ok, F.transform(several, _drop_null_values)))
 
 
 def json_object(c: str | Column) -> Column:
     """Record of a text that is wholly one JSON object, else NULL (null values left out)."""
-    parsed = F.from_json(_wrapped(_col(c)), f"array<{RECORD_MAP}>")
-    rec = F.when(F.size(parsed) == 1, parsed.getItem(0))
+    rec = _only_value(_col(c), RECORD_MAP, f'{{"{_END}":"1"}}')
     return F.map_filter(rec, lambda k, v: v.isNotNull())
 
 

@@ -76,7 +76,10 @@ def power_to_weight(wide: DataFrame) -> DataFrame:
     latest = latest_entries(wide.select(*KEY, "type", "power", "dry_weight_kg", *SPEC_ORDER))
     scored = latest.select(
         "type", "make", "model", "year",
-        (measure_value("power", "HP") / F.col("dry_weight_kg").cast("double")).alias("hp_per_kg"),
+        # Guarded here, as the filter below may run after the division.
+        F.when(
+            F.col("dry_weight_kg") > 0, measure_value("power", "HP") / F.col("dry_weight_kg").cast("double")
+        ).alias("hp_per_kg"),
         "dry_weight_kg",
     ).filter(
         F.col("hp_per_kg").isNotNull() & (F.col("dry_weight_kg") > 0)

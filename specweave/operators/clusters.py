@@ -6,8 +6,7 @@ character deleted, or both give the same string when the character at the same p
 is deleted.  Every string therefore emits itself and its one-character deletions tagged
 with the position, and strings sharing a tag are linked.  Each shared tag links its
 members to one representative (a star), so a popular tag costs one edge per member,
-never one per pair.  Components are then found by iterating min-label propagation to a
-fixed point, checkpointing each round to keep the lineage short.
+never one per pair.  The clusters are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specweave.operators.components import connected_components
 from specweave.storage import checkpoint_dir
 
 
@@ -47,37 +47,12 @@ def one_edit_links(nodes: DataFrame, group: str, text: str) -> DataFrame:
     return edges.unionByName(edges.select(group, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: str, text: str,
-                         max_rounds: int | None = None) -> DataFrame:
-    """(group, node, label): label is the smallest node of the node's component.
-
-    Each round every node takes the smallest label among itself and its neighbours; the
-    loop stops when no label changes.  Rounds are bounded by the component diameter.
-    The edges and each round's labels are checkpointed, so a round reads two small
-    tables instead of recomputing the whole lineage.
-    """
-    checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select(group, F.col(text).alias("node"), F.col(text).alias("label")).distinct()
-    labels = labels.checkpoint()
-    edges = edges.checkpoint()
-    if edges.isEmpty():
-        return labels
-    rounds = 0
-    while True:
-        rounds += 1
-        offered = edges.join(labels.withColumnRenamed("node", "a"), [group, "a"]).select(
-            group, F.col("b").alias("node"), "label"
-        )
-        new = labels.unionByName(offered).groupBy(group, "node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "_old"), [group, "node"])
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0 or (max_rounds and rounds >= max_rounds):
-            return labels
+def name_labels(nodes: DataFrame, edges: DataFrame, group: str, text: str) -> DataFrame:
+    """(group, node, label): label is the smallest node of the node's component."""
+    end = lambda c: F.struct(group, F.col(c).alias("node")).alias(c)
+    found = connected_components(edges.select(end("a"), end("b"))).select("node.*", F.col("component.node").alias("label"))
+    named = nodes.select(group, F.col(text).alias("node"))
+    return named.join(found, [group, "node"], "left").select(group, "node", F.coalesce("label", "node").alias("label"))
 
 
 def model_clusters(records: DataFrame) -> DataFrame:
@@ -92,7 +67,7 @@ def model_clusters(records: DataFrame) -> DataFrame:
     exact = pairs.withColumn("norm", normal_text("model")).checkpoint()
     nodes = exact.select("make", "norm").distinct().checkpoint()
     edges = one_edit_links(nodes, "make", "norm")
-    labels = connected_components(nodes, edges, "make", "norm")
+    labels = name_labels(nodes, edges, "make", "norm")
     tagged = exact.join(labels.withColumnRenamed("node", "norm"), ["make", "norm"])
     comps = tagged.groupBy("make", "label").agg(
         F.min("model").alias("cluster"), F.count_distinct("model").alias("size")

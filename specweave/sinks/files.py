@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specweave import storage
@@ -36,12 +36,11 @@ def land_raw(
     Without ``array_by`` the rows are written as JSON Lines.  With ``array_by`` every
     group (e.g. make and year) becomes one file ``<col>=<value>/.../part-*.txt`` holding
     one JSON array, one element per line.  The array is streamed, never built in memory:
-    an aggregate finds each group's first and last element, each record becomes a line
-    prefixed by "[" or "," (the last one closed by "]"), and the lines are
-    hash-partitioned by the group and sorted, so each group is written by one task as
-    one file.  The snapshot counts as finished only when Spark's ``_SUCCESS`` marker
-    appears after all files are written.  ``order_by`` should identify a record within
-    its group (e.g. response id and position); the record text breaks remaining ties.
+    each record becomes a line prefixed by "[" or ",", and the group's last one is closed
+    by "]".  The lines are hash-partitioned by the group and sorted, so each group is
+    written by one task as one file; equal records and NULL keys are kept.  The snapshot
+    counts as finished only when Spark's ``_SUCCESS`` marker appears after all files are
+    written.  ``order_by`` orders the records; their text breaks ties.
     """
     path = storage.new_version(root)
     if not array_by:
@@ -50,19 +49,16 @@ def land_raw(
     keys = list(array_by)
     order = [F.col(o) if isinstance(o, str) else o for o in order_by]
     text = F.to_json(F.col(record))
-    sort_key = F.struct(*order, text) if order else F.struct(text)
-    body = df.select(*keys, sort_key.alias("_k"), text.alias("_json"))
-    bounds = body.groupBy(*keys).agg(F.min("_k").alias("_first"), F.max("_k").alias("_last"))
-    lines = body.join(bounds, keys).select(
-        *keys, "_k",
+    group = Window.partitionBy(*keys).orderBy(*order, text)
+    lines = df.repartition(*keys).select(
+        *keys,
         F.concat(
-            F.when(F.col("_k").eqNullSafe(F.col("_first")), F.lit("[")).otherwise(F.lit(",")),
-            F.col("_json"),
-            F.when(F.col("_k").eqNullSafe(F.col("_last")), F.lit("\n]")).otherwise(F.lit("")),
+            F.when(F.row_number().over(group) == 1, F.lit("[")).otherwise(F.lit(",")),
+            text,
+            F.when(F.lead(F.lit(1)).over(group).isNull(), F.lit("\n]")).otherwise(F.lit("")),
         ).alias("value"),
     )
-    out = lines.repartition(*keys).sortWithinPartitions(*keys, "_k").select(*keys, "value")
-    out.write.partitionBy(*keys).text(path)
+    lines.write.partitionBy(*keys).text(path)
     return path
 
 

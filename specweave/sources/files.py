@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from specweave import storage
-from specweave.functions.jsonbody import json_object_arrays
+from specweave.functions.jsonbody import joined_arrays, json_object_arrays
 from specweave.sinks.files import TIMESTAMP_FORMAT
 
 
@@ -20,16 +20,19 @@ def read_json_lines(spark: SparkSession, uri: str, schema: T.StructType | str) -
 
 
 def read_json_array(spark: SparkSession, uri: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read files that each hold one JSON array, one row per element.
+    """Read files of one or more JSON arrays, one row per element of each array.
 
-    A file is read whole by one task (``multiLine``), so land many bounded arrays rather
-    than one large one.  ``recursiveFileLookup`` stops partition discovery from retyping
-    folder values such as years.
+    A file is read whole by one task, so land many bounded arrays rather than one large
+    one; a file that is not wholly arrays gives no rows.  Without ``schema`` the columns
+    are inferred from each file's first array.  ``recursiveFileLookup`` stops partition
+    discovery from retyping folder values such as years.
     """
-    reader = spark.read.option("multiLine", True).option("recursiveFileLookup", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(uri)
+    reader = spark.read.option("recursiveFileLookup", True)
+    if schema is None:
+        schema = reader.option("multiLine", True).json(uri).schema
+    element = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    arrays = F.from_json(joined_arrays("value"), T.ArrayType(T.ArrayType(element)))
+    return reader.text(uri, wholetext=True).select(F.inline(F.flatten(arrays)))
 
 
 def read_landed_arrays(

@@ -111,3 +111,23 @@ def test_parse_quantity_null_and_raise(spark):
         bad.select(parse.parse_quantity("v", on_error="raise")).collect()
     assert spark.createDataFrame([("7 ccm (x)",)], "v string").select(
         parse.parse_quantity("v", unit="ccm", dtype="double")).first()[0] == 7.0
+
+
+def test_json_is_read_strictly(spark):
+    """Texts made up for the test: near misses of one JSON array, object or several arrays."""
+    from pyspark.sql import functions as F
+
+    from specweave.functions import jsonbody as J
+
+    texts = ['[{"a":"1"}]', '[{"a":"1"}]] junk', "[{'a':'1'}]", '[{"a":"x ] [] y"}] [{"a":"2"}]', '[{"a":"1"}],[{"a":"2"}]',
+             '{"a":"1"}', '{"a":"1"}] junk', "[1,2]", "[]", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    rows = df.select(
+        "i", J.is_json_array("t"), J.json_objects("t"), J.json_object("t"),
+        F.flatten(J.json_object_arrays("t")).alias("all"),
+    ).orderBy("i").collect()
+    assert [r[1] for r in rows] == [True, False, False, False, False, False, False, True, True, False]
+    assert [r[2] for r in rows] == [[{"a": "1"}], *[None] * 7, [], None]
+    assert [r[3] for r in rows] == [*[None] * 5, {"a": "1"}, *[None] * 4]
+    assert rows[3]["all"] == [{"a": "x ] [] y"}, {"a": "2"}]
+    assert [rows[k]["all"] for k in (1, 2, 4, 6, 7)] == [None] * 5

@@ -310,3 +310,15 @@ def test_land_raw_with_null_order_values(spark):
     files = read_landed_arrays(spark, path, "make string, year int").collect()
     assert [dict(x)["model"] for x in files[0]["records"]] == ["n", "m0", "m1"]
     assert len(files) == 1
+
+
+def test_array_files_lose_no_record(spark, tmp_path):
+    """Equal records and NULL keys survive landing; every array of a file is read."""
+    rows = [("m", 2020, {"a": "1"})] * 2 + [("m", 2020, {"a": "2"}), (None, 2021, {"a": "3"})]
+    df = spark.createDataFrame(rows, "make string, year int, record map<string,string>")
+    path = land_raw(df, str(tmp_path / "raw"), array_by=["make", "year"])
+    back = read_landed_arrays(spark, path, "make string, year int").collect()
+    assert sorted(len(r["records"]) for r in back) == [1, 3]
+    (tmp_path / "several").mkdir()
+    (tmp_path / "several" / "x.json").write_text('[{"a":"1"}]\n[{"a":"2"},{"a":"3"}] []\n[{"a":"4"}]')
+    assert sorted(r["a"] for r in read_json_array(spark, str(tmp_path / "several")).collect()) == ["1", "2", "3", "4"]
