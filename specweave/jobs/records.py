@@ -174,7 +174,7 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rows_at_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records at positions 0, 1, 555 and 749 of the order landed_at, batch_id, pos."""
     df = spec_records(spark, tables_dir)
-    return quality.rows_at(
+    return quality.first_rows_at(
         df, ["landed_at", "batch_id", "pos"], [0, 1, 555, 749],
         ["make", "model", "year", "dry_weight", "total_weight", "batch_id", "pos"],
     )

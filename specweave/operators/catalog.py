@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from specweave.functions.parse import measure_value, normal_text, weight_kg
-from specweave.operators.groups import lag_by_range, latest_per_key, rank_by_range, top_n_per_group
+from specweave.operators.groups import latest_per_key, rank_by_range, top_n_per_group
 from specweave.schema import KG_COLUMNS, OPTIONAL_COLUMNS, WIDE_COLUMNS
 
 KEY = ["make", "model", "year"]
@@ -49,8 +49,7 @@ def type_mix_by_year(wide: DataFrame, none_label: str = "(none)") -> DataFrame:
 def heaviest_models(wide: DataFrame, n: int = 10) -> DataFrame:
     """Per make, the ``n`` models with the largest dry weight (their maximum over all rows).
 
-    Ties are broken by model text ascending.  The ranking is a salted two-phase top-n, so a
-    make with many models is spread over many tasks.
+    Ties are broken by model text ascending.
     """
     per_model = (
         wide.filter(F.col("dry_weight_kg").isNotNull())
@@ -58,7 +57,7 @@ def heaviest_models(wide: DataFrame, n: int = 10) -> DataFrame:
         .agg(F.max("dry_weight_kg").alias("dry_weight_kg"))
     )
     order = [F.col("dry_weight_kg").desc(), F.col("model").asc()]
-    top = top_n_per_group(per_model, ["make"], order, n, salt=F.xxhash64("model"))
+    top = top_n_per_group(per_model, ["make"], order, n)
     return top.select("make", "model", "dry_weight_kg", F.col("rank").cast("int"))
 
 
@@ -110,16 +109,17 @@ def spec_changes(wide: DataFrame, attributes: Sequence[str] = COMPARED_COLUMNS)
     Versions of a make, model and year are its rows ordered by landed_at, batch_id, pos.
     One row per entry, attribute and consecutive pair whose values differ (NULL equal to
     NULL), with the newer version's landed_at.  Exact copies of a version sit next to each
-    other and differ in nothing, so they add no rows.  The previous version comes from a
-    range-partitioned lag, so an entry with very many versions is not one task's work.
+    other and differ in nothing, so they add no rows.  One shuffle brings
+    the versions of an entry together.
     """
     cols = list(attributes)
-    prev = lag_by_range(wide.select(*KEY, *SPEC_ORDER, *cols), KEY, SPEC_ORDER, cols)
-    prev = prev.filter("_has_prev")
+    versions = Window.partitionBy(*KEY).orderBy(*SPEC_ORDER)
+    prev = wide.select(*KEY, *SPEC_ORDER, *cols, F.lag(F.struct(*cols)).over(versions).alias("_prev"))
+    prev = prev.filter(F.col("_prev").isNotNull())
     changes = F.array(*[
         F.when(
-            ~F.col(a).eqNullSafe(F.col(f"_prev_{a}")),
-            F.struct(F.lit(a).alias("attribute"), F.col(f"_prev_{a}").alias("old_value"), F.col(a).alias("new_value")),
+            ~F.col(a).eqNullSafe(F.col("_prev")[a]),
+            F.struct(F.lit(a).alias("attribute"), F.col("_prev")[a].alias("old_value"), F.col(a).alias("new_value")),
         )
         for a in cols
     ])

@@ -11,35 +11,15 @@ from specweave.storage import checkpoint_dir
 
 
 def top_n_per_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    n: int,
-    rank_col: str = "rank",
-    salt: Column | None = None,
-    buckets: int = 32,
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank"
 ) -> DataFrame:
     """First ``n`` rows of each group under ``order``, numbered 1..n in ``rank_col``.
 
-    No group is ever ranked whole by one task.  For ``n`` within Spark's window group
-    limit (``spark.sql.optimizer.windowGroupLimitThreshold``), Catalyst plans a partial
-    top-n in every task before the shuffle, so a group reaches its final task as at most
-    ``n`` rows per input task.  Above it, the same is done by hand in two phases: rows are
-    ranked within (group, salt bucket) and cut to ``n``, then the final ranking sees at
-    most ``n * buckets`` candidates per group.  Either way the result is exact.  ``salt``
-    defaults to a hash of all columns.
+    Catalyst cuts every group to ``n`` rows in each task before the shuffle, for ``n`` up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, so a large group never meets whole.
     """
-    spark = df.sparkSession
-    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     w = Window.partitionBy(*keys).orderBy(*order)
-    if 0 < n <= threshold:
-        return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
-    salt = salt if salt is not None else F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = df.withColumn("_bucket", F.pmod(salt, F.lit(buckets)))
-    w1 = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    cut = salted.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= n)
-    ranked = cut.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
-    return ranked.drop("_bucket", "_r1")
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
 def latest_per_key(
@@ -98,72 +78,9 @@ def rank_by_range(
             F.lit(0),
         ),
     ).drop("_n")
-    out = join_small(local, before, ["_pid", *keys])
-    return out.withColumn(rank_col, (F.col("_before") + F.col("_local")).cast("int")).drop(
-        "_pid", "_local", "_before"
-    )
-
-
-def lag_by_range(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    partitions: int | None = None,
-) -> DataFrame:
-    """Previous row's ``columns`` within each group under ``order`` (as ``_prev_<c>``).
-
-    Adds ``_has_prev``, false for the first row of a group.  The rows are
-    range-partitioned on (group, order), so a group of any size is spread over several
-    tasks.  Each task takes the lag inside its range; the first row of a group in a range
-    takes the last row of the previous non-empty range when that row belongs to the same
-    group.  Only one group can cross each range boundary, so the carried rows number at
-    most the partition count and are broadcast.
-    """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *[F.col(k) for k in keys], *[F.col(o) for o in order])
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
-    )
-    w = Window.partitionBy("_pid", *keys).orderBy(*order)
-    local = ranged.select(
-        "*", *[F.lag(c).over(w).alias(f"_prev_{c}") for c in columns],
-        F.row_number().over(w).alias("_rn"),
-    )
-    bounds = ranged.groupBy("_pid").agg(
-        F.max(F.struct(*keys, *order, *columns)).alias("_last"),
-        F.min(F.struct(*keys)).alias("_first_key"),
-    )
-    prev = bounds.withColumn("_carry", F.lag("_last").over(Window.orderBy("_pid")))
-    same = F.lit(True)
+    before = before.select(F.col("_pid").alias("_of"), "_before", *[F.col(k).alias(f"_of_{k}") for k in keys])
+    same = F.col("_pid") == F.col("_of")
     for k in keys:
-        same = same & F.col("_carry")[k].eqNullSafe(F.col("_first_key")[k])
-    carry = prev.filter(F.col("_carry").isNotNull() & same).select("_pid", "_carry")
-    # At most one row per partition boundary.
-    joined = local.join(F.broadcast(carry), "_pid", "left")
-    first_in_range = F.col("_rn") == 1
-    crosses = first_in_range & F.col("_carry").isNotNull()
-    for k in keys:
-        crosses = crosses & F.col(k).eqNullSafe(F.col("_carry")[k])
-    out = joined.withColumns({
-        f"_prev_{c}": F.when(crosses, F.col("_carry")[c]).otherwise(F.col(f"_prev_{c}")) for c in columns
-    })
-    out = out.withColumn("_has_prev", ~first_in_range | crosses)
-    return out.drop("_pid", "_rn", "_carry")
-
-
-def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 200_000) -> DataFrame:
-    """Join ``df`` with a per-group table that is usually tiny (one row per group).
-
-    The small side is computed once and cached (a few rows; lost blocks are recomputed
-    from its lineage), then counted; within ``max_rows`` it is broadcast, so a hot group
-    costs nothing extra and ``df`` is not shuffled.  Beyond that it is an ordinary join,
-    which adaptive execution can still split for skew.
-    """
-    small = small.cache()
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return df.join(small, on, how)
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    rank = (F.col("_before") + F.col("_local")).cast("int").alias(rank_col)
+    return local.join(before, same).select(*df.columns, rank)

@@ -67,34 +67,35 @@ def column_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*structs)))
 
 
+def first_rows_at(
+    df: DataFrame, order_by: Sequence[str | Column], positions: Sequence[int], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Rows at 0-based ``positions`` near the start of the total order ``order_by``.
+
+    Every task keeps its first rows up to the largest position, and one task merges them;
+    use :func:`rows_at` for positions far into a large table.  Positions past the end give
+    no row.
+    """
+    order = [F.col(o) if isinstance(o, str) else o for o in order_by]
+    head = df.orderBy(*order).limit(max(positions, default=-1) + 1)
+    at = (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint")
+    return _picked(head.withColumn("position", at), positions, columns or df.columns)
+
+
 def rows_at(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    positions: Sequence[int],
-    columns: Sequence[str] | None = None,
-    max_local: int = 1_000_000,
+    df: DataFrame, order_by: Sequence[str | Column], positions: Sequence[int], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Rows at 0-based ``positions`` of the total order ``order_by``.
+    """Rows at any 0-based ``positions`` of the total order ``order_by``.
 
-    Positions past the end give no row.  When the largest position is below
-    ``max_local`` the first rows are found with a top-k (each task keeps at most that many
-    rows); beyond it the rows are numbered with a range-partitioned sort and per-partition
-    offsets, so no task ever holds more than its own range.
+    The rows are numbered by a range-partitioned sort and per-partition offsets, so no task
+    holds more than its own range.  Positions past the end give no row.
     """
-    cols = list(columns or df.columns)
-    pos = sorted(set(int(p) for p in positions))
-    if not pos:
-        return df.limit(0).select(F.lit(0).cast("bigint").alias("position"), *cols)
     order = [F.col(o) if isinstance(o, str) else o for o in order_by]
-    top = max(pos)
-    if top < max_local:
-        head = df.orderBy(*order).limit(top + 1)
-        numbered = head.withColumn(
-            "position", (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint")
-        )
-    else:
-        numbered = _numbered_by_range(df, order)
-    return numbered.filter(F.col("position").isin(pos)).select("position", *cols)
+    return _picked(_numbered_by_range(df, order), positions, columns or df.columns)
+
+
+def _picked(numbered: DataFrame, positions: Sequence[int], columns: Sequence[str]) -> DataFrame:
+    return numbered.filter(F.col("position").isin(list(positions))).select("position", *columns)
 
 
 def _numbered_by_range(df: DataFrame, order: Sequence[Column]) -> DataFrame:

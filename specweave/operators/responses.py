@@ -110,7 +110,7 @@ def first_records(
     """
     recs = parse_records(df, keep=("make", "year", "response_id", "requested_at"))
     order = [F.col("requested_at"), F.col("response_id"), F.col("pos")]
-    top = top_n_per_group(recs, list(keys), order, n, salt=F.xxhash64("response_id"))
+    top = top_n_per_group(recs, list(keys), order, n)
     return top.select("make", "year", "response_id", "pos", F.col("rank").cast("int"), "record")
 
 

@@ -134,28 +134,31 @@ def test_frequent_engines_recall(spark, spec001):
         assert abs(c - counts[text]) <= 0.001 * n
 
 
-def test_stratified_sample_sizes(spark, spec001):
-    tables, rows = spec001
-    sizes = Counter(r["make"] for r in rows)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_stratified_sample_sizes(spark, scale):
+    tables = os.path.join(data_root(), scale)
+    makes = spark.read.parquet(os.path.join(tables, "spec_records.parquet")).groupBy("make").count().collect()
     first = analytics.stratified_record_sample(spark, tables)
     got = Counter(r["make"] for r in first.collect())
-    assert set(got) == set(sizes)
-    for make, n in sizes.items():
+    assert set(got) == {r["make"] for r in makes}
+    for make, n in makes:
         expected = 0.01 * n
         if round(expected) < 1:
             assert got[make] == 1
         else:
-            assert abs(got[make] - expected) <= 3 * math.sqrt(n * 0.01 * 0.99) + 1
+            assert abs(got[make] - expected) <= 3 * math.sqrt(n * 0.01 * 0.99)
     again = analytics.stratified_record_sample(spark, tables)
     assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
 
 
-def test_type_classifier_beats_chance(spark):
+def test_type_classifier_beats_the_largest_type_on_unseen_models(spark):
     tables = os.path.join(data_root(), "sf0.01")
-    preds = learn.type_classifier(spark, tables)
-    metric = preds.select("metric").first()
-    types = spark.read.parquet(os.path.join(tables, "spec_records.parquet")).select("type").distinct().count()
-    assert metric is None or metric["metric"] > 2.0 / types
+    predicted = learn.type_classifier(spark, tables).collect()
+    records = spark.read.parquet(os.path.join(tables, "spec_records.parquet")).filter("type != ''")
+    sizes = [r["count"] for r in records.groupBy("type").count().collect()]
+    assert predicted and predicted[0]["metric"] > max(sizes) / sum(sizes)
+    known = {(r["make"], r["model"]) for r in records.select("make", "model").distinct().collect()}
+    assert all((r["confidence"] is None) == ((r["make"], r["model"]) in known) for r in predicted)
 
 
 def test_weight_imputation_explains_variance(spark):
@@ -172,3 +175,13 @@ def test_anomaly_scores_cover_every_record(spark):
     distinct = spark.read.parquet(os.path.join(tables, "spec_records.parquet")).select("batch_id", "pos").distinct().count()
     assert scores.count() == distinct
     assert scores.filter("score < 0").count() == 0
+
+
+def test_anomaly_scores_rank_errors_above_small_differences(spark):
+    from specweave.operators.learn import robust_scores
+
+    weights = [100.0] * 5 + [101.0, 1000.0, None]
+    df = spark.createDataFrame([("Sport", w) for w in weights], "type string, kg double")
+    scores = {r["kg"]: r["score"] for r in robust_scores(df, ["type"], ["kg"]).collect()}
+    assert scores[100.0] == 0 and scores[None] == 0
+    assert scores[101.0] < 1 and scores[1000.0] > 100

@@ -90,15 +90,16 @@ def test_column_profile(spark):
     assert rows["n"] == {"position": 2, "column": "n", "type": "int", "non_null": 2, "nulls": 1, "empty": 0}
 
 
-@pytest.mark.parametrize("max_local", [1_000_000, 0])
-def test_rows_at_both_paths(spark, max_local):
+@pytest.mark.parametrize("rows_at", [quality.first_rows_at, quality.rows_at])
+def test_rows_at_positions_of_an_order(spark, rows_at):
     data = [(i % 7, i) for i in range(300)]
     df = spark.createDataFrame(data, "a int, b int")
     want = sorted(data)
-    got = quality.rows_at(df, ["a", "b"], [0, 1, 150, 299, 300], ["a", "b"], max_local=max_local).collect()
+    got = rows_at(df, ["a", "b"], [0, 1, 150, 299, 300], ["a", "b"]).collect()
     assert sorted((r["position"], r["a"], r["b"]) for r in got) == [
         (p, *want[p]) for p in [0, 1, 150, 299]
     ]
+    assert rows_at(df, ["a", "b"], []).count() == 0
 
 
 def test_weight_parse_errors_count_distinct_rows(spark):
@@ -155,7 +156,7 @@ def test_top_n_per_group_matches_brute_force(spark):
     rnd = random.Random(3)
     data = [("hot" if rnd.random() < 0.6 else f"g{rnd.randint(0, 5)}", rnd.randint(0, 50), i) for i in range(2000)]
     df = spark.createDataFrame(data, "k string, v int, id int")
-    got = groups.top_n_per_group(df, ["k"], [F.col("v").desc(), F.col("id")], 7, buckets=8)
+    got = groups.top_n_per_group(df, ["k"], [F.col("v").desc(), F.col("id")], 7)
     want = {}
     for k, v, i in sorted(data, key=lambda t: (t[0], -t[1], t[2])):
         want.setdefault(k, []).append(i)
@@ -181,7 +182,7 @@ def test_planned_cells_distinct_makes_and_empty_range(spark):
 @pytest.mark.parametrize("descending", [True, False])
 def test_rank_by_range_matches_window_rank(spark, descending):
     rnd = random.Random(11)
-    data = [("hot" if rnd.random() < 0.7 else f"t{rnd.randint(0, 3)}", float(rnd.randint(0, 40)), i) for i in range(1500)]
+    data = [("hot" if rnd.random() < 0.7 else rnd.choice(["t0", "t1", None]), float(rnd.randint(0, 40)), i) for i in range(1500)]
     df = spark.createDataFrame(data, "k string, v double, id int")
     got = {r["id"]: r["rank"] for r in groups.rank_by_range(df, ["k"], "v", descending=descending, partitions=6).collect()}
     want = {}
@@ -193,25 +194,12 @@ def test_rank_by_range_matches_window_rank(spark, descending):
     assert got == want
 
 
-def test_lag_by_range_matches_window_lag(spark):
-    rnd = random.Random(5)
-    data = [("hot" if rnd.random() < 0.8 else f"k{rnd.randint(0, 3)}", i, rnd.choice(["a", "b", None])) for i in range(800)]
-    df = spark.createDataFrame(data, "k string, t int, v string")
-    got = {r["t"]: (r["_has_prev"], r["_prev_v"]) for r in groups.lag_by_range(df, ["k"], ["t"], ["v"], partitions=7).collect()}
-    want = {}
-    for k in {d[0] for d in data}:
-        rows = sorted((d for d in data if d[0] == k), key=lambda d: d[1])
-        for j, d in enumerate(rows):
-            want[d[1]] = (j > 0, rows[j - 1][2] if j else None)
-    assert got == want
-
-
 def test_top_n_above_group_limit_threshold(spark):
     spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "3")
     try:
         data = [("hot" if i % 4 else "cold", i % 97, i) for i in range(1200)]
         df = spark.createDataFrame(data, "k string, v int, id int")
-        got = groups.top_n_per_group(df, ["k"], [F.col("v").desc(), F.col("id")], 5, buckets=4)
+        got = groups.top_n_per_group(df, ["k"], [F.col("v").desc(), F.col("id")], 5)
         want = {}
         for k, v, i in sorted(data, key=lambda t: (t[0], -t[1], t[2])):
             want.setdefault(k, []).append(i)
