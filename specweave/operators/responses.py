@@ -70,6 +70,18 @@ def with_records(df: DataFrame, body: str = "body", status: str = "status") -> D
     return df.withColumn("records", F.when(F.col(status) == OK_STATUS, json_objects(body)))
 
 
+def split_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(responses with ``records``, failed ones with ``reason``).
+
+    Beside the reasons of :func:`classify`, an array that holds anything but objects is a
+    failure ("not records"), so every response is in one of the two.
+    """
+    c = classify(with_records(df))
+    no_records = F.when(F.col("records").isNull(), F.lit("not records"))
+    c = c.withColumn("reason", F.coalesce("reason", no_records))
+    return c.filter("reason IS NULL"), c.filter("reason IS NOT NULL")
+
+
 def drop_empty(df: DataFrame, array_col: str = "records") -> DataFrame:
     """Drop batches whose record array is empty (or NULL)."""
     return df.filter(F.size(array_col) > 0)

@@ -26,7 +26,9 @@ from specweave.schema import (
 from specweave.sinks.files import land_raw, write_json_lines
 from specweave.sinks.tables import ParquetTable
 from specweave.sources import landed
-from specweave.sources.files import read_json_lines
+from specweave.sources.files import read_json_lines, read_or_extract
+from specweave.sources.rest import RESPONSE_COLUMNS, fetch_and_land
+from specweave.storage import finished_versions
 
 RECORD_SNAPSHOT_SCHEMA = "response_id bigint, make string, year int, pos int, record map<string,string>"
 
@@ -59,8 +61,7 @@ def extract_and_land(responses: DataFrame, landing_root: str, reports_root: str
     landed as JSON Lines in a new snapshot version, which replaces the previous one.
     """
     deduped = R.dedupe_responses(responses)
-    usable, failed = R.split_responses(R.with_records(deduped))
-    usable = usable.filter(F.col("records").isNotNull())
+    usable, failed = R.split_records(deduped)
     recs = R.flatten_records(usable, keep=("response_id", "make", "year"))
     report = failed.select("make", "year", "status", "reason")
     keep_reports({"failed_requests": report}, reports_root)
@@ -191,7 +192,6 @@ UPSERT_CONTRACT = Contract(
 )
 
 
-
 def run_etl(raw: DataFrame, table: ParquetTable, variant: str = "wide",
             reports_root: str | None = None) -> LoadResult:
     """Run the catalogue ETL on raw records into ``table``.
@@ -208,30 +208,51 @@ def run_etl(raw: DataFrame, table: ParquetTable, variant: str = "wide",
     raise ValueError("variant must be 'wide' or 'narrow'")
 
 
+class IncompleteExtract(RuntimeError):
+    """Requests failed, so no snapshot was finished; the next run sends only those again."""
+
+
+def fetch_missing(grid: DataFrame, transport, root: str, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Request those cells of ``grid`` that no earlier fetch landed records for.
+
+    Each fetch lands its responses in a new version folder under ``root``.  Returns the
+    responses with records of all fetches, for the cells of ``grid``, and this fetch's
+    failed ones.
+    """
+    spark = grid.sparkSession
+    cells = grid.select("make", "year").distinct()
+
+    def with_records() -> DataFrame:
+        paths = finished_versions(spark, root)
+        landed_so_far = read_json_lines(spark, paths, RESPONSE_COLUMNS) if paths else spark.createDataFrame([], RESPONSE_COLUMNS)
+        return R.split_records(landed_so_far)[0]
+
+    missing = cells.join(with_records(), ["make", "year"], "left_anti")
+    failed = R.split_records(fetch_and_land(missing, transport, root, partitions))[1]
+    return with_records().join(cells, ["make", "year"], "left_semi"), failed
+
+
 def api_to_table(grid: DataFrame, transport, landing_root: str, staging_root: str,
                  table: ParquetTable, partitions: int | None = None,
-                 reports_root: str | None = None) -> WorkflowResult:
+                 reports_root: str | None = None, allow_missing: bool = False) -> WorkflowResult:
     """The whole workflow from the API: reuse or extract the raw snapshot, then load.
 
     When ``landing_root`` holds a finished snapshot it is read and no request is sent;
-    otherwise every grid cell is fetched once from the executors and the raw responses
-    are landed under ``_responses`` before anything reads them (so the failure report
-    and the records never send a request twice); then failed requests are reported and
-    the records are landed as the snapshot (JSON Lines).  The
-    records are then transformed, staged, re-read with the writer's schema, checked and
+    otherwise the grid cells without records are fetched from the executors and the raw
+    responses are landed under ``_responses`` before anything reads them, so no request is
+    sent twice.  Failed requests are reported.  If there are any, the run ends with
+    IncompleteExtract and the next one fetches only their cells, unless ``allow_missing``
+    accepts the snapshot without them.  The records are landed as JSON Lines, then transformed, staged, re-read with the writer's schema, checked and
     loaded by overwrite, as in :func:`workflow_load`.
     """
-    from specweave.sources.files import read_or_extract
-    from specweave.sources.rest import fetch_and_land
-
     spark = grid.sparkSession
 
     def extract() -> DataFrame:
-        responses = fetch_and_land(grid, transport, f"{landing_root.rstrip('/')}/_responses", partitions)
-        fetched = responses.withColumn("response_id", F.xxhash64("make", "year", "requested_at"))
-        usable, failed = R.split_responses(R.with_records(fetched))
+        usable, failed = fetch_missing(grid, transport, f"{landing_root.rstrip('/')}/_responses", partitions)
         keep_reports({"failed_requests": failed.select("make", "year", "status", "reason")}, reports_root)
-        return R.flatten_records(usable.filter(F.col("records").isNotNull()), keep=("make", "year"))
+        if not allow_missing and (n := failed.count()):
+            raise IncompleteExtract(f"{n} requests failed; run again to send them again, or allow missing cells")
+        return R.flatten_records(usable, keep=("make", "year"))
 
     def read(s, path):
         return s.read.schema("make string, year int, pos int, record map<string,string>").json(path)

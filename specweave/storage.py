@@ -58,6 +58,12 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def finished_versions(spark: SparkSession, root: str) -> list[str]:
+    """All finished version folders under ``root``, oldest first."""
+    names = [n for n in list_dirs(spark, root) if n.startswith(VERSION_PREFIX)]
+    return [path for path in (f"{root.rstrip('/')}/{n}" for n in names) if finished(spark, path)]
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for a job's outputs inside the shared checkpoint folder.
 

@@ -140,36 +140,51 @@ def test_run_etl_variants(spark, tables):
 
 
 class CountingApi:
-    """A made-up API for the test: two records per cell, an error for one make; every
-    call is logged to a file so calls made on executors can be counted."""
+    """A made-up API for the test: two records per cell, an error or numbers for the makes in
+    ``broken``; every call is logged to a file so calls made on executors can be counted."""
 
-    def __init__(self, log_dir):
-        self.log_dir = log_dir
+    def __init__(self, log_dir, broken=()):
+        self.log_dir, self.broken = log_dir, dict(broken)
 
     def __call__(self, make, year):
         import uuid
 
         open(os.path.join(self.log_dir, uuid.uuid4().hex), "w").close()
-        if make == "Broken":
-            return 500, "Internal Server Error"
+        if make in self.broken:
+            return self.broken[make]
         recs = [{"make": make, "model": f"{make} {year} {i}", "year": str(year), "type": "Sport",
                  "dry_weight": f"{100 + i}.5 kg (221.6 pounds)"} for i in range(2)]
         return 200, json.dumps(recs)
 
 
-def test_api_to_table_reuses_snapshot(spark):
-    calls = tempfile.mkdtemp(prefix="specweave-calls-")
-    grid = spark.createDataFrame([(m, y) for m in ["Motomel", "Zanella", "Broken"] for y in (2021, 2022)],
-                                 "make string, year int")
-    landing, staging = tempfile.mkdtemp(), tempfile.mkdtemp()
+BROKEN = {"Broken": (500, "Internal Server Error"), "Odd": (200, "[1, 2]")}
+
+
+def _api_grid(spark):
+    return spark.createDataFrame([(m, y) for m in ["Motomel", "Broken", "Odd"] for y in (2021, 2022)], "make string, year int")
+
+
+def test_api_to_table_completes_a_snapshot_before_reusing_it(spark):
+    calls, landing, staging = (tempfile.mkdtemp(prefix="specweave-calls-") for _ in range(3))
     reports = os.path.join(tempfile.mkdtemp(), "reports")
-    first = etl.api_to_table(grid, CountingApi(calls), landing, staging, fresh_table(spark), partitions=2,
-                             reports_root=reports)
-    assert first.loaded.count() == 8 and len(os.listdir(calls)) == 6
-    assert spark.read.parquet(os.path.join(reports, "failed_requests")).count() == 2
-    assert {r["dry_weight_kg"] for r in first.loaded.collect()} == {100.5, 101.5}
-    second = etl.api_to_table(grid, CountingApi(calls), landing, staging, fresh_table(spark), partitions=2)
-    assert second.reports["reused"] and second.loaded.count() == 8 and len(os.listdir(calls)) == 6
+    grid = _api_grid(spark)
+    with pytest.raises(etl.IncompleteExtract):
+        etl.api_to_table(grid, CountingApi(calls, BROKEN), landing, staging, fresh_table(spark), 2, reports)
+    assert len(os.listdir(calls)) == 6
+    failed = spark.read.parquet(os.path.join(reports, "failed_requests")).collect()
+    assert sorted((r["make"], r["reason"]) for r in failed) == [("Broken", "status")] * 2 + [("Odd", "not records")] * 2
+    second = etl.api_to_table(grid, CountingApi(calls), landing, staging, fresh_table(spark), 2)
+    assert not second.reports["reused"] and len(os.listdir(calls)) == 6 + 4
+    assert second.loaded.count() == 12 and {r["dry_weight_kg"] for r in second.loaded.collect()} == {100.5, 101.5}
+    third = etl.api_to_table(grid, CountingApi(calls), landing, staging, fresh_table(spark), 2)
+    assert third.reports["reused"] and third.loaded.count() == 12 and len(os.listdir(calls)) == 10
+
+
+def test_api_to_table_may_accept_missing_cells(spark):
+    calls, landing, staging = (tempfile.mkdtemp(prefix="specweave-calls-") for _ in range(3))
+    done = etl.api_to_table(_api_grid(spark), CountingApi(calls, BROKEN), landing, staging, fresh_table(spark), 2,
+                            allow_missing=True)
+    assert done.loaded.count() == 4
 
 
 def test_command_line_runs_a_job(spark, tables):
