@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from specweave.plans.etl import keep_reports
 from specweave.sources import landed
 from specweave.sources.tables import load
+from specweave.storage import work_dir
 
 
 def snapshot_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,8 +21,12 @@ def json_array_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_lines_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of landed .jsonl files, one per good line, as 41 text columns."""
-    recs, _ = landed.json_lines_records(snapshot_docs(spark, tables_dir))
+    """Records of landed .jsonl files, one per good line, as 41 text columns.
+
+    The number of corrupt lines per file is written as a report to the work folder.
+    """
+    recs, corrupt = landed.json_lines_records(snapshot_docs(spark, tables_dir))
+    keep_reports({"corrupt_lines": corrupt}, work_dir(spark, "json_lines_scan"))
     return recs.select("doc_id", "line_no", *landed.catalog_fields("record"))
 
 
