@@ -1,8 +1,11 @@
 """Removal of passages that an earlier document already has, by sorted suffixes.
 
-Every string of ``least_bytes`` bytes is looked for in all documents.  Runs of
-neighbouring strings whose smallest inner hash is the same travel together, under that
-hash, so equal strings always meet in one partition and each byte is sent few times.
+Every string of ``least_bytes`` bytes is looked for in all documents.  Neighbouring
+strings whose smallest inner hash is the same form a run.  The hashes alone are compared
+first, which tells the runs that two different texts may share from the many that only
+one has.  The former travel under their hash, so equal strings always meet in one
+partition, and of equal texts only the first sends any.
+
 There the suffixes of all different runs are sorted by the difference-cover method: the
 suffixes at positions that are no multiple of three are sorted by their first three
 symbols, ties are settled by sorting the string of those ranks in the same way, and the
@@ -20,12 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specweave.llm.stages import written
 from specweave.storage import checkpoint_dir
 
 GRAM = 20
 #: Runs are sorted together until they hold this many bytes; runs of one hash stay together.
-SORTED_BYTES = 1 << 22
+SORTED_BYTES = 1 << 20
 ROWS_AT_ONCE = 20_000
+#: Hashes are compared together until there are this many; those of one group stay together.
+HASHES_AT_ONCE = 1 << 19
 
 
 def suffix_order(s: np.ndarray) -> np.ndarray:
@@ -87,18 +93,108 @@ def runs(data: bytes, least_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return low[first].view(np.int64), first, np.append(first[1:], len(low)) - 1
 
 
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    """Run hashes as 48 evenly spread bits, enough to leave out nearly all other runs."""
+    return hashes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(16)
+
+
+def _by_key(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and texts ordered by key, where each key begins, and which entries have a key
+    that different texts share."""
+    order = np.argsort(keys)
+    keys, texts = keys[order], texts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    several = np.minimum.reduceat(texts, first) != np.maximum.reduceat(texts, first)
+    return keys, texts, first, np.repeat(several, np.diff(np.append(first, len(keys))))
+
+
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The values between neighbouring edges as one binary each."""
+    offsets = pa.py_buffer((edges * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _ask(least_bytes: int):
+    """Rows (text's hash, data) -> (part, keys, texts): the keys of many texts, each once,
+    dealt by their upper bits; and with NULL keys, the (key, text) pairs already known to
+    be shared.  However many texts have a key, few rows therefore ask about it."""
+
+    def settle(keys: list[np.ndarray], texts: list[int]) -> Iterator[pa.RecordBatch]:
+        owners = np.repeat(np.array(texts, np.int64), [len(k) for k in keys])
+        ordered, owners, first, shared = _by_key(np.concatenate(keys), owners)
+        pairs = np.stack([ordered[shared].view(np.int64), owners[shared]], axis=1)
+        asked, owners = ordered[first], owners[first]
+        part = (asked >> np.uint64(32)).astype(np.int32)
+        edges = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
+        names = ["part", "keys", "texts"]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part[edges[:-1]]), _packed(asked.astype(np.uint32), edges), _packed(owners, edges)], names=names
+        )
+        if len(pairs):
+            cuts = np.append(np.arange(0, len(pairs), 1000), len(pairs))
+            where = (pairs[cuts[:-1], 0] >> 32).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(where), pa.nulls(len(where), pa.binary()), _packed(pairs.ravel(), cuts * 2)], names=names
+            )
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, texts, size = [], [], 0
+        for batch in batches:
+            for version, value in zip(*batch.columns):
+                found = _keys(runs(value.as_py(), least_bytes)[0])
+                if len(found):
+                    keys.append(found)
+                    texts.append(version.as_py())
+                    size += len(found)
+                if size >= HASHES_AT_ONCE:
+                    yield from settle(keys, texts)
+                    keys, texts, size = [], [], 0
+        if keys:
+            yield from settle(keys, texts)
+
+    return compute
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_ask``, sorted by part -> (version, key) of texts and keys they share."""
+    names = ["version", "key"]
+
+    def settle(keys: list[np.ndarray], texts: list[np.ndarray]) -> pa.RecordBatch:
+        ordered, owners, _, shared = _by_key(np.concatenate(keys), np.concatenate(texts))
+        return pa.RecordBatch.from_arrays([pa.array(owners[shared]), pa.array(ordered[shared].view(np.int64))], names=names)
+
+    keys, texts, size, last = [], [], 0, None
+    for batch in batches:
+        for part, asked, owners in zip(*(c.to_pylist() for c in batch.columns)):
+            owners = np.frombuffer(owners, np.int64)
+            if asked is None:
+                pairs = owners.reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1]), pa.array(pairs[:, 0])], names=names)
+                continue
+            if size >= HASHES_AT_ONCE and part != last:
+                yield settle(keys, texts)
+                keys, texts, size = [], [], 0
+            keys.append(np.frombuffer(asked, np.uint32) + (np.uint64(part) << np.uint64(32)))
+            texts.append(owners)
+            size, last = size + len(owners), part
+    if keys:
+        yield settle(keys, texts)
+
+
 def _cut(least_bytes: int):
-    """Rows (id, version, data) -> (id, version, start, hash, run)."""
+    """Rows (id, version, data, keys) -> (id, version, start, hash, run) of runs with these keys."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, version, value in zip(*batch.columns):
+            for doc, version, value, keys in zip(*batch.columns):
                 data = value.as_py()
                 found = runs(data, least_bytes)
+                shared = np.isin(_keys(found[0]).view(np.int64), np.asarray(keys.values))
+                found = [x[shared] for x in found]
                 for k in range(0, len(found[0]), ROWS_AT_ONCE):
                     hashes, first, last = (x[k : k + ROWS_AT_ONCE] for x in found)
                     cut = [data[a : b + least_bytes] for a, b in zip(first.tolist(), last.tolist())]
-                    same = [pa.array([x.as_py()] * len(cut), pa.int64()) for x in (doc, version)]
+                    same = [pa.array(np.full(len(cut), x.as_py())) for x in (doc, version)]
                     yield pa.RecordBatch.from_arrays(
                         [*same, pa.array(first), pa.array(hashes), pa.array(cut, pa.binary())],
                         names=["id", "version", "start", "hash", "run"],
@@ -108,7 +204,8 @@ def _cut(least_bytes: int):
 
 
 def _first_owners(texts: list[bytes], owners: np.ndarray, least_bytes: int) -> list[np.ndarray]:
-    """For each run and start in it, the smallest document that has the string there."""
+    """(run, from, to, owner): the smallest document that has the strings which start at
+    these places of a run."""
     data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
     lengths = np.array([len(t) for t in texts])
     begin = np.cumsum(lengths) - lengths
@@ -121,23 +218,22 @@ def _first_owners(texts: list[bytes], owners: np.ndarray, least_bytes: int) -> l
     for offset in {*range(0, least_bytes - 7, 8), least_bytes - 8}:
         at = words[order + offset]
         new[1:] |= at[1:] != at[:-1]
-    group = np.cumsum(new) - 1
-    least = np.minimum.reduceat(owners[run[order]], np.flatnonzero(new))
-    found = np.zeros(len(data), np.int64)
-    found[order] = least[group]
-    return [found[b : b + n - least_bytes + 1] for b, n in zip(begin.tolist(), lengths.tolist())]
+    least = np.minimum.reduceat(owners[run[order]], np.flatnonzero(new))[np.cumsum(new) - 1]
+    back = np.argsort(order)
+    at, least = order[back], least[back]
+    first = np.flatnonzero(np.append(True, (run[at[1:]] != run[at[:-1]]) | (least[1:] != least[:-1])))
+    last = np.append(first[1:], len(at)) - 1
+    run = run[at[first]]
+    return [run, at[first] - begin[run], at[last] - begin[run], least[first]]
 
 
 def _compare(least_bytes: int):
-    """Rows (hash, run, owner), sorted by hash -> (hash, key, owners) of each run."""
+    """Rows (hash, run, owner, key), sorted by hash -> (hash, key, from, to, owner)."""
 
     def settle(rows: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
-        found = _first_owners([r[1] for r in rows], np.array([r[2] for r in rows]), least_bytes)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[3] for r in rows], pa.int64()),
-             pa.array([f.tolist() for f in found], pa.list_(pa.int64()))],
-            names=["hash", "key", "owners"],
-        )
+        run, *found = _first_owners([r[1] for r in rows], np.array([r[2] for r in rows]), least_bytes)
+        same = [np.array([r[k] for r in rows])[run] for k in (0, 3)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (*same, *found)], names=["hash", "key", "from", "to", "owner"])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -154,11 +250,12 @@ def _compare(least_bytes: int):
     return compute
 
 
-def _without(data: bytes, starts: list[int], least_bytes: int) -> tuple[int, int, str]:
-    """(bytes removed, removed runs, digest of the rest)."""
+def _without(data: bytes, first: np.ndarray, last: np.ndarray, least_bytes: int) -> tuple[int, int, str]:
+    """(bytes removed, removed runs, digest of the rest), given the first and last starts
+    of strings to remove."""
     edges = np.zeros(len(data) + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, np.array(starts, np.int64) + least_bytes, -1)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, last + least_bytes, -1)
     gone = np.cumsum(edges[:-1]) > 0
     kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
     spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -176,29 +273,51 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 50, doc_id: str = "doc
     checkpoint_dir(docs.sparkSession)
     data = F.encode(F.coalesce(F.col(text), F.lit("")), "utf-8")
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), data.alias("data")).withColumn("version", F.xxhash64("data"))
-    cut = rows.filter("id IS NOT NULL").select("id", "version", "data").mapInArrow(
-        _cut(least_bytes), "id long, version long, start long, hash long, run binary"
-    ).withColumn("key", F.xxhash64("run"))
-    different = cut.groupBy("hash", "run").agg(F.min("id").alias("owner"), F.first("key").alias("key"))
+    long = rows.filter(F.col("id").isNotNull() & (F.octet_length("data") >= least_bytes))
+    texts = long.select("id", "version", F.xxhash64(F.lit(1), "data").alias("check"), (F.octet_length("data") - least_bytes).alias("end"))
+    firsts = texts.groupBy("version", "check").agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
+    copies = texts.join(firsts.filter("copies > 1"), ["version", "check"]).filter("id > first")
+
+    shared = (
+        long.select("version", "data")
+        .mapInArrow(_ask(least_bytes), "part int, keys binary, texts binary")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(_answer, "version long, key long")
+        .groupBy("version")
+        .agg(F.collect_set("key").alias("keys"))
+        .join(firsts.select("version", F.col("first").alias("id")), "version")
+    )
+    cut = written(
+        long.join(shared, ["id", "version"]).select("id", "version", "data", "keys").mapInArrow(
+            _cut(least_bytes), "id long, version long, start long, hash long, run binary"
+        ).withColumn("key", F.xxhash64("run")),
+        "runs",
+    )
     owners = (
-        different.repartition("hash")
+        cut.groupBy("hash", "run").agg(F.min("id").alias("owner"), F.first("key").alias("key"))
+        .repartition("hash")
         .sortWithinPartitions("hash")
         .select("hash", "run", "owner", "key")
-        .mapInArrow(_compare(least_bytes), "hash long, key long, owners array<long>")
-        .checkpoint()
+        .mapInArrow(_compare(least_bytes), "hash long, key long, from long, to long, owner long")
+    )
+    place = lambda first, last: F.struct(first.cast("int").alias("first"), last.cast("int").alias("last")).alias("place")
+    repeated = cut.drop("run").join(owners, ["hash", "key"]).filter("owner < id").select(
+        "id", "version", place(F.col("start") + F.col("from"), F.col("start") + F.col("to"))
     )
-    starts = (
-        cut.select("id", "version", "start", "hash", "key")
-        .join(owners, ["hash", "key"])
-        .select("id", "version", F.explode(F.expr("filter(transform(owners, (o, k) -> if(o < id, start + k, -1)), x -> x >= 0)")).alias("at"))
+    places = written(
+        repeated.unionByName(copies.select("id", "version", place(F.lit(0), F.col("end"))))
         .groupBy("id", "version")
-        .agg(F.collect_list("at").alias("starts"))
+        .agg(F.collect_set("place").alias("places")),
+        "places",
     )
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = pa.array([], pa.struct([("first", pa.int32()), ("last", pa.int32())]))
         for batch in batches:
             values = [d.as_py() for d in batch.column(1)]
-            found = [_without(d, s.as_py() or [], least_bytes) for d, s in zip(values, batch.column(2))]
+            places = [p.values if p.is_valid else none for p in batch.column(2)]
+            found = [_without(d, *(np.asarray(p.field(k)) for k in (0, 1)), least_bytes) for d, p in zip(values, places)]
             removed, spans, digests = zip(*found) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(d) for d in values], pa.int64()), pa.array(removed, pa.int64()),
@@ -206,6 +325,6 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 50, doc_id: str = "doc
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
             )
 
-    return rows.join(starts, ["id", "version"], "left").select("id", "data", "starts").mapInArrow(
+    return rows.join(places, ["id", "version"], "left").select("id", "data", "places").mapInArrow(
         finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )

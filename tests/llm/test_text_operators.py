@@ -79,6 +79,15 @@ def test_repeated_passages(spark, texts):
         assert (got[doc].n_removed, got[doc].kept_sha256) == (gone.sum(), hashlib.sha256(kept).hexdigest())
 
 
+def test_repeated_passages_of_repeated_ids(spark):
+    """Rows of one id leave each other alone, and copies lose all but what is too short."""
+    rng = random.Random(8)
+    a, b = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(2))
+    docs = _docs(spark, [a, a, a[:200] + b, a, b[:49], b[:49], b + a[100:]], [1, 1, 1, 2, 3, 4, 5])
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in suffixes.repeated_passages(docs).collect())
+    assert got == [(1, 300, 0, 0), (1, 300, 0, 0), (1, 500, 0, 0), (2, 300, 300, 1), (3, 49, 0, 0), (4, 49, 0, 0), (5, 500, 500, 1)]
+
+
 def test_suffix_order():
     rng = np.random.default_rng(0)
     for n in [*range(30), 500]:
