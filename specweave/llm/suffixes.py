@@ -42,27 +42,28 @@ def suffix_order(s: np.ndarray) -> np.ndarray:
     padded = np.concatenate([s.astype(np.int64), np.zeros(4, np.int64)])
     end = n + (n % 3 == 1)  # an empty suffix keeps the two parts of the sample apart
     sample = np.concatenate([np.arange(1, end, 3), np.arange(2, end, 3)])
-    triples = [padded[sample + k] for k in range(3)]
-    order = np.lexsort(triples[::-1])
-    new = np.zeros(len(sample), bool)
-    for column in triples:
-        new[1:] |= column[order[1:]] != column[order[:-1]]
+    top, size = int(padded.max()) + 1, len(sample) + 1
+    pairs = padded[:-1] * top + padded[1:]
+    if max(top, n) >= 1 << 21:  # three symbols would not fit in one number
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    triples = pairs[sample] * top + padded[sample + 2]
+    order = np.argsort(triples)
     names = np.empty(len(sample), np.int64)
-    names[order] = np.cumsum(new) + 1
+    names[order] = np.cumsum(np.append(True, np.diff(triples[order]) != 0))
     if names.max() < len(sample):
         names[suffix_order(names)] = np.arange(1, len(sample) + 1)
     rank = np.zeros(n + 4, np.int64)
     rank[sample] = names
 
     rest = np.arange(0, n, 3)
-    rest = rest[np.lexsort((rank[rest + 1], padded[rest]))]
-    sorted_sample = sample[np.argsort(names)]
+    after = padded[rest] * size + rank[rest + 1]
+    by_first = np.argsort(after)
+    rest, after = rest[by_first], after[by_first]
+    sorted_sample = np.empty(len(sample), np.int64)
+    sorted_sample[names - 1] = sample
     sorted_sample = sorted_sample[sorted_sample < n]
     ones, twos = (sorted_sample[sorted_sample % 3 == k] for k in (1, 2))
-    size = len(sample) + 1
-    before = np.searchsorted(padded[ones] * size + rank[ones + 1], padded[rest] * size + rank[rest + 1])
-    pairs = padded[:-1] * (padded.max() + 1) + padded[1:]
-    pairs = np.unique(pairs, return_inverse=True)[1]
+    before = np.searchsorted(padded[ones] * size + rank[ones + 1], after)
     before += np.searchsorted(pairs[twos] * size + rank[twos + 2], pairs[rest] * size + rank[rest + 2])
     result = np.full(n, -1)
     result[before + np.arange(len(rest))] = rest
@@ -231,9 +232,18 @@ def _compare(least_bytes: int):
     """Rows (hash, run, owner, key), sorted by hash -> (hash, key, from, to, owner)."""
 
     def settle(rows: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
-        run, *found = _first_owners([r[1] for r in rows], np.array([r[2] for r in rows]), least_bytes)
-        same = [np.array([r[k] for r in rows])[run] for k in (0, 3)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (*same, *found)], names=["hash", "key", "from", "to", "owner"])
+        hashes, owners, keys = (np.array([r[k] for r in rows]) for k in (0, 2, 3))
+        _, group, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
+        # A run with a hash of its own has nothing to be compared with.
+        alone, several = np.flatnonzero(sizes[group] == 1), np.flatnonzero(sizes[group] > 1)
+        found = [[alone, np.zeros(len(alone), np.int64), np.array([len(rows[k][1]) for k in alone], np.int64) - least_bytes, owners[alone]]]
+        if len(several):
+            run, *places = _first_owners([rows[k][1] for k in several], owners[several], least_bytes)
+            found.append([several[run], *places])
+        run, *places = (np.concatenate(x) for x in zip(*found))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (hashes[run], keys[run], *places)], names=["hash", "key", "from", "to", "owner"]
+        )
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
