@@ -4,7 +4,8 @@ Beside fixed patterns for assignments, access keys and long hexadecimal strings,
 and configuration syntax is read as pairs of a name and what is assigned to it: literals,
 other names, or sums of them.  Names are followed to the literals they stand for, and a
 literal is reported when a name that it reaches sounds secret and the literal itself
-looks like a value rather than a word.
+looks like a value rather than a word.  Where the name leaves no doubt, any quoted
+literal of some length is reported.
 """
 
 from __future__ import annotations
@@ -34,11 +35,13 @@ ASSIGNING = re.compile(r"[=:]")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # How much a part of a name says that its value is secret.
 SECRET_PARTS = {
-    "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "pass": 0.7, "secret": 1.0, "token": 0.8,
+    "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "pass": 1.0, "secret": 1.0, "token": 0.8,
     "credential": 0.9, "credentials": 0.9, "apikey": 1.0, "key": 0.5, "private": 0.4, "api": 0.4, "access": 0.3,
-    "auth": 0.5, "bearer": 0.7, "signing": 0.4, "encryption": 0.4, "salt": 0.5,
+    "auth": 0.8, "bearer": 0.8, "signing": 0.4, "encryption": 0.4, "salt": 0.5,
 }
 LEAST_SCORE = 0.8
+#: Names from this score on make any quoted literal a secret.
+CERTAIN_SCORE = 1.0
 LEAST_LITERAL = 8
 COLUMNS = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
@@ -101,6 +104,21 @@ def _looks_secret(literal: str) -> bool:
     )
 
 
+def _quoted(text: str, start: int, end: int) -> bool:
+    return end - start >= LEAST_LITERAL and text[start - 1 : start] in ("'", '"') and text[end : end + 1] == text[start - 1]
+
+
+def _reached(sources: dict[str, set[str]], least_score: float) -> set[str]:
+    """Names that sound secret, and those whose values reach them."""
+    reached = {name for name in sources if name_score(name) >= least_score}
+    ahead = list(reached)
+    while ahead:
+        new = {n for n in sources[ahead.pop()] if n in sources} - reached
+        reached |= new
+        ahead += new
+    return reached
+
+
 def literal_spans(text: str) -> list[Span]:
     """Spans of literals that reach a name which sounds secret."""
     sources: dict[str, set[str]] = defaultdict(set)
@@ -108,13 +126,13 @@ def literal_spans(text: str) -> list[Span]:
     for name, names, spans in assignments(text):
         sources[name].update(names)
         literals[name].update(spans)
-    reached = {name for name in sources if name_score(name) >= LEAST_SCORE}
-    ahead = list(reached)
-    while ahead:
-        new = {n for n in sources[ahead.pop()] if n in literals} - reached
-        reached |= new
-        ahead += new
-    return sorted({(a, 3, b) for name in reached for a, b in literals[name] if _looks_secret(text[a:b])})
+    certain = _reached(sources, CERTAIN_SCORE)
+    return sorted({
+        (a, 3, b)
+        for name in _reached(sources, LEAST_SCORE)
+        for a, b in literals[name]
+        if _looks_secret(text[a:b]) or (name in certain and _quoted(text, a, b))
+    })
 
 
 def _joined(spans: list[Span]) -> str:

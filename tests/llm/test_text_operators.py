@@ -139,6 +139,12 @@ def test_secrets():
     assert n("Password: abc, api-key=abcdef AKIA" + "Z9" * 8)[4] == "access:30:50"
     assert n('seed = "q7w8e9r0t1"\ndb_password = seed')[4] == "literal:8:18"
     assert n("é token='" + "0a" * 12 + "'")[4] == "assign:2:33,hex:9:33"
+    assert [n(f"{name}q7w8e9r0t1")[4] for name in ("DB_PASS=", "smtp_pass: ", "bearer = ", "auth=")] == [
+        "literal:8:18", "literal:11:21", "literal:9:19", "literal:5:15"
+    ]
+    assert n('pw = "SuperSecretWord"\npassword = pw')[4] == "literal:6:21"
+    assert n('db_pass = "1234567890"')[4] == "literal:11:21"
+    assert n('bypass = "q7w8e9r0t1"\nauthor = "SomeoneElse"\npassword = None')[4] == ""
 
 
 def test_licenses_and_items(spark, texts):
