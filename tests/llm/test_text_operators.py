@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from specweave.llm import contamination, embeddings, licenses, lines, packing, secrets, simhash, suffixes, toxicity, warc
+from specweave.llm.license_templates import BSD_CONDITIONS, BSD_DISCLAIMER
 
 DOCS = "doc_id long, text string, id long, rank int, label string"
 
@@ -160,6 +161,28 @@ def test_licenses_and_items(spark, texts):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in found}
 
 
+def test_licenses_inside_other_text(spark):
+    """Notices in comments, between sentences and in full licence texts."""
+    header = """/*
+ * This file is part of Example, a program made up for the test.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful.
+ */
+int main() { return 0; }"""
+    inline = "We like it. Licensed under the Apache License, Version 2.0. The other files are described below in detail."
+    bsd = f"Copyright (c) 2020, Someone\n\n{BSD_CONDITIONS}\n\n{BSD_DISCLAIMER}\n\nint x;"
+    plain = "The license of the driver was under review, and the version of the software was free. " * 5
+    got = {(r.doc_id, r.license): r for r in licenses.find_licenses(_docs(spark, [header, inline, bsd, plain])).collect()}
+    assert set(got) == {(0, "GPL-3.0"), (0, "GPL-2.0"), (1, "Apache-2.0"), (2, "BSD-2-Clause"), (2, "BSD-3-Clause")}
+    assert got[0, "GPL-3.0"].dice == 1 > got[0, "GPL-2.0"].dice and got[2, "BSD-2-Clause"].dice == 1
+    assert got[1, "Apache-2.0"].passage == "Licensed under the Apache License, Version 2.0"
+
+
 def test_toxicity_learns_words(spark):
     """Insults made up for the test."""
     rng = random.Random(1)
