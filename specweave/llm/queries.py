@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specweave.llm import contamination, embeddings, licenses, lines, packing, secrets, simhash, suffixes, toxicity, warc
+from specweave.llm import (
+    codebooks, contamination, embeddings, licenses, lines, neighbours, packing, secrets, simhash, suffixes, toxicity, warc,
+)
+from specweave.llm.stages import written
 from specweave.sources.tables import load
 from specweave.storage import work_dir
 
@@ -64,3 +69,21 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier one has."""
     return suffixes.repeated_passages(load(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's code of 16 bytes and its error, with the errors of its label."""
+    vectors = load(spark, tables_dir, "embeddings")
+    books = codebooks.learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    coded = written(codebooks.encode(vectors, books, keep=["vec_id", "label"]), "vector_codes")
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of each whose id is divisible by 20."""
+    vectors = load(spark, tables_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
