@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specweave.functions.parse import weight_kg, year_int
-from specweave.jobs.sqltext import WIDE, WIDE_SELECT, kg_sql, measure_sql
-from specweave.operators import catalog
+from specweave.jobs.sqltext import WIDE, WIDE_SELECT, kg_sql, measure_sql, year_sql
+from specweave.operators import catalog, history
 from specweave.schema import KG_SUFFIX, WIDE_COLUMNS
 from specweave.sources.tables import load
 
@@ -281,3 +281,19 @@ def stratified_record_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     from specweave.operators.approx import stratified_sample
 
     return stratified_sample(spec_records(spark, tables_dir), "make", rate=0.01, seed=20250101)
+
+
+def golden_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean entry per model and year, each attribute with its latest published value."""
+    return history.golden_entries(spec_records(spark, tables_dir))
+
+
+_KEY_SQL = r"lower(trim(regexp_replace({}, '\s+', ' ', 'g')))"
+GOLDEN_CATALOGUE_SQL = f"""
+WITH k AS (SELECT * REPLACE ({_KEY_SQL.format("make")} AS make, {_KEY_SQL.format("model")} AS model, {year_sql("year")} AS year)
+           FROM spec_records)
+SELECT make AS make_key, model AS model_key, year, {", ".join(
+    rf"arg_max({c}, row(landed_at, batch_id, pos)) FILTER (WHERE regexp_matches({c}, '\S')) AS {c}"
+    for c in catalog.COMPARED_COLUMNS)}
+FROM k WHERE make <> '' AND model <> '' AND year IS NOT NULL GROUP BY make, model, year
+"""

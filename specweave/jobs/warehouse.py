@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from specweave import storage
 from specweave.jobs.analytics import wide_subset
 from specweave.jobs.responses import RECORDS_CTE
-from specweave.jobs.sqltext import WIDE, WIDE_SELECT, year_sql
+from specweave.jobs.sqltext import CATALOG, OPTIONAL, WIDE, WIDE_SELECT, kg_sql, year_sql
 from specweave.operators import records
 from specweave.operators import responses as R
-from specweave.plans import etl
-from specweave.schema import NARROW_COLUMNS, WIDE_COLUMNS, WIDE_CONTRACT
+from specweave.plans import etl, maintenance
+from specweave.schema import CATALOG_COLUMNS, NARROW_COLUMNS, WIDE_COLUMNS, WIDE_CONTRACT
 from specweave.sinks.files import land_raw, write_json_lines, write_sorted
 from specweave.sinks.tables import ParquetTable
 from specweave.sources.files import read_json_lines, read_landed_arrays
@@ -188,3 +188,37 @@ def workflow_wide_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     staging = storage.work_dir(spark, "workflow_staging")
     reports = storage.work_dir(spark, "workflow_reports")
     return etl.workflow_load(load(spark, tables_dir, "snapshot_docs"), staging, table, reports).loaded
+
+
+def spec_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history table: every version of each entry's specification and when it held."""
+    spec = wide_subset(load(spark, tables_dir, "spec_records"), CATALOG_COLUMNS, distinct=False)
+    return maintenance.write_history(spec, _table(spark, "spec_history"))
+
+
+SPEC_HISTORY_TABLE_SQL = f"""
+WITH w AS (SELECT make, model, {year_sql("year")} AS year, landed_at, batch_id, pos, type, {OPTIONAL} FROM spec_records),
+s AS (SELECT *, row(type, {OPTIONAL}) AS spec FROM w WHERE make IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY make, model, year, landed_at ORDER BY batch_id DESC, pos DESC) = 1),
+v AS (SELECT * FROM s WINDOW e AS (PARTITION BY make, model, year ORDER BY landed_at)
+      QUALIFY lag(spec) OVER e IS DISTINCT FROM spec OR row_number() OVER e = 1)
+SELECT make, model, year, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY make, model, year ORDER BY landed_at) AS valid_to, type, {OPTIONAL} FROM v
+"""
+
+
+def catalog_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded table without the rows of repeated loads and with its weights corrected;
+    the numbers of both are reported beside the table."""
+    table = _table(spark, "catalog_repair")
+    table.ensure(WIDE_CONTRACT, adopt=table_path(tables_dir, "catalog_loaded"))
+    repair = maintenance.repair_table(table)
+    report = spark.createDataFrame([repair], "rows_removed long, weights_corrected long")
+    etl.keep_reports({"repair": report}, storage.work_dir(spark, "catalog_repair_reports"))
+    return table.read()
+
+
+CATALOG_REPAIR_SQL = f"""
+SELECT {CATALOG}, {kg_sql("dry_weight")} AS dry_weight_kg, {kg_sql("total_weight")} AS total_weight_kg, load_id, loaded_at
+FROM catalog_loaded QUALIFY row_number() OVER (PARTITION BY {CATALOG} ORDER BY loaded_at, load_id) = 1
+"""

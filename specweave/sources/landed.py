@@ -124,6 +124,12 @@ def quarantine(docs: DataFrame) -> DataFrame:
     return files.unionByName(lines)
 
 
+def _readable() -> Column:
+    return F.when(_is_json(), F.col("arrays").isNotNull()).when(
+        _is_jsonl(), F.size(_bad_lines(F.col("lines"))) == 0
+    ).otherwise(F.lit(False))
+
+
 def readability(docs: DataFrame) -> DataFrame:
     """Per file: readable flag and record count (of readable files).
 
@@ -131,9 +137,7 @@ def readability(docs: DataFrame) -> DataFrame:
     every non-blank line is a JSON object.
     """
     parsed = parse_docs(docs)
-    readable = F.when(_is_json(), F.col("arrays").isNotNull()).when(
-        _is_jsonl(), F.size(_bad_lines(F.col("lines"))) == 0
-    ).otherwise(F.lit(False))
+    readable = _readable()
     n = F.when(readable, F.size(file_records(parsed))).otherwise(F.lit(0))
     return parsed.select("doc_id", "path", readable.alias("readable"), n.cast("bigint").alias("records"))
 
@@ -144,17 +148,29 @@ def slug(make: str | Column) -> Column:
     return F.replace(F.lower(c), F.lit(" "), F.lit("-"))
 
 
+def _cell_of_path() -> list[Column]:
+    return [
+        F.regexp_extract("path", r"make=([^/]+)/", 1).alias("_slug"),
+        F.regexp_extract("path", r"/year=([0-9]{4})/", 1).try_cast("int").alias("year"),
+    ]
+
+
+def latest_files(cells: DataFrame, docs: DataFrame) -> DataFrame:
+    """(make, year, records) for each cell that has a readable file: the records of the one
+    landed last (then of the greatest doc_id), which may be none."""
+    parsed = parse_docs(docs)
+    files = parsed.filter(_readable()).select(*_cell_of_path(), "landed_at", "doc_id", file_records(parsed).alias("records"))
+    latest = files.groupBy("_slug", "year").agg(F.max_by("records", F.struct("landed_at", "doc_id")).alias("records"))
+    return cells.withColumn("_slug", slug("make")).join(latest, ["_slug", "year"]).select("make", "year", "records")
+
+
 def cache_check(grid: DataFrame, docs: DataFrame) -> DataFrame:
     """Per planned cell: landed files, readable files, their records and reuse/extract.
 
     Files are matched to cells by ``make=<slug>/year=<yyyy>`` in their path; the join key is
     (slug, year), so the hot make is split over its years and files.
     """
-    files = readability(docs).select(
-        F.regexp_extract("path", r"make=([^/]+)/", 1).alias("_slug"),
-        F.regexp_extract("path", r"/year=([0-9]{4})/", 1).try_cast("int").alias("year"),
-        "readable", "records",
-    )
+    files = readability(docs).select(*_cell_of_path(), "readable", "records")
     per_cell = files.groupBy("_slug", "year").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if("readable").alias("readable_files"),
