@@ -8,6 +8,7 @@ marker: trailing text, a second value or a stray bracket then hides the marker.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -64,6 +65,9 @@ def json_objects(c: str | Column) -> Column:
     return _drop_null_values(valid)
 
 
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
 def _refuse(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
@@ -75,8 +79,7 @@ def joined_arrays(texts: pd.Series) -> pd.Series:
 
     def joined(text: str | None) -> str | None:
         parts, at = [], 0
-        while text and text[at:].strip(" \t\r\n"):
-            at += len(text[at:]) - len(text[at:].lstrip(" \t\r\n"))
+        while text and (at := _SPACE.match(text, at).end()) < len(text):
             try:
                 value, end = decoder.raw_decode(text, at)
             except (ValueError, RecursionError):

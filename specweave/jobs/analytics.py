@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from specweave.functions.parse import weight_kg, year_int
 from specweave.jobs.sqltext import WIDE, WIDE_SELECT, kg_sql, measure_sql, year_sql
-from specweave.operators import catalog, history
+from specweave.operators import catalog, history, sheets
 from specweave.schema import KG_SUFFIX, WIDE_COLUMNS
+from specweave.plans.etl import keep_reports
 from specweave.sources.tables import load
+from specweave.storage import work_dir
 
 PROVENANCE = ["batch_id", "pos", "landed_at"]
 
@@ -297,3 +299,52 @@ SELECT make AS make_key, model AS model_key, year, {", ".join(
     for c in catalog.COMPARED_COLUMNS)}
 FROM k WHERE make <> '' AND model <> '' AND year IS NOT NULL GROUP BY make, model, year
 """
+
+
+def loaded_rows_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loaded row's source record, their differences, and since when it is outdated."""
+    wide = wide_subset(spec_records(spark, tables_dir), catalog.COMPARED_COLUMNS, distinct=False)
+    return history.loaded_lineage(catalog_loaded(spark, tables_dir), wide)
+
+
+_DIFFERENCES_SQL = " + ".join(f"(s.{c} IS DISTINCT FROM l.{c})::INT" for c in catalog.COMPARED_COLUMNS)
+LOADED_ROWS_LINEAGE_SQL = f"""
+WITH {_WIDE_CTE},
+l AS (SELECT *, row_number() OVER () AS row FROM catalog_loaded),
+p AS (SELECT l.row, s.batch_id, s.pos, s.landed_at, s.landed_at <= l.loaded_at AS past, {_DIFFERENCES_SQL} AS differences
+      FROM l JOIN w s USING (make, model, year)),
+source AS (SELECT * FROM p WHERE past
+           QUALIFY row_number() OVER (PARTITION BY row ORDER BY landed_at DESC, batch_id DESC, pos DESC) = 1),
+newer AS (SELECT row, min(landed_at) AS outdated_since FROM p WHERE NOT past AND differences > 0 GROUP BY row)
+SELECT load_id, loaded_at, make, model, year, batch_id, pos, landed_at, differences, outdated_since
+FROM l LEFT JOIN source USING (row) LEFT JOIN newer USING (row)
+"""
+
+
+def model_datasheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One data sheet per model from the makers' sheets; the misprints are reported beside it."""
+    figures = sheets.read_figures(load(spark, tables_dir, "spec_sheets"))
+    keep_reports({"misprints": sheets.misprints(figures)}, work_dir(spark, "datasheet_reports"))
+    return sheets.datasheets(figures)
+
+
+def _figure_sql(measure: str) -> str:
+    unit, factor = sheets.MEASURES[measure]
+    printed = measure_sql(measure, unit)
+    bracket = rf"TRY_CAST(NULLIF(regexp_extract({measure}, '\(\s*([0-9.]+)', 1), '') AS DOUBLE)"
+    return f"""{printed} AS {measure}_p, CASE WHEN {printed} * {factor}::DOUBLE > 1.5 * {bracket}
+        OR {printed} * {factor}::DOUBLE < {bracket} * 2 / 3 THEN {bracket} / {factor}::DOUBLE ELSE {printed} END AS {measure}_f"""
+
+
+def _most_frequent_sql(name: str) -> str:
+    return f"""(SELECT {name} FROM spec_sheets s WHERE s.model_id = f.model_id AND trim({name}) <> ''
+        GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1) AS {name}"""
+
+
+MODEL_DATASHEETS_SQL = f"""
+WITH f AS (SELECT model_id, {", ".join(map(_figure_sql, sheets.MEASURES))} FROM spec_sheets)
+SELECT model_id, count(*) AS sheets, sum({" + ".join(f"COALESCE({m}_p <> {m}_f, false)::INT" for m in sheets.MEASURES)}) AS misprints,
+       {", ".join(map(_most_frequent_sql, ("make", "model", "type")))},
+       {", ".join(f"median({m}_f) AS {sheets.measure_column(m)}" for m in sheets.MEASURES)}
+FROM f GROUP BY model_id
+"""

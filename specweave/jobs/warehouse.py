@@ -91,10 +91,10 @@ STAGED_JSON_ROUNDTRIP_SQL = "SELECT * FROM catalog_loaded"
 def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded table merged with the raw records: one latest row per make, model, year."""
     table = _table(spark, "catalog_upsert")
-    table.ensure(etl.UPSERT_CONTRACT)
+    table.ensure(WIDE_CONTRACT, adopt=table_path(tables_dir, "catalog_loaded"))
     spec = wide_subset(load(spark, tables_dir, "spec_records"), WIDE_COLUMNS, distinct=False)
-    spec = spec.filter(F.col("type").isNotNull())
-    return etl.upsert_into(load(spark, tables_dir, "catalog_loaded"), spec, table)
+    merged = etl.upsert_into(table.read(), spec.filter(F.col("type").isNotNull()), table)
+    return merged.select(*WIDE_COLUMNS, F.col("loaded_at").alias("updated_at"))
 
 
 CATALOG_UPSERT_SQL = f"""

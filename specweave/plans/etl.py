@@ -174,13 +174,16 @@ def upsert_into(current: DataFrame, spec_wide: DataFrame, table: ParquetTable) -
 
     ``current`` carries loaded_at and load_id, or updated_at when it is an earlier merge,
     and holds only rows that passed the required-field check when they were loaded; raw
-    rows lacking a required field are left out.  Merging the same input again gives the
-    same rows.  Returns the table read back.
+    rows lacking a required field are left out.  In a table defined with load_id and
+    loaded_at, each row gets this load's id and the time from which its values are.  Merging
+    the same input again gives the same rows.  Returns the table read back.
     """
     if "loaded_at" not in current.columns:
         current = current.withColumnRenamed("updated_at", "loaded_at").withColumn("load_id", F.lit(0).cast("bigint"))
     accepted, _ = records.split_required(spec_wide)
-    merged = catalog.upsert(current, accepted)
+    merged = catalog.upsert(current, accepted).withColumns(
+        {"loaded_at": F.col("updated_at"), "load_id": F.lit(table.next_load_id()).cast("bigint")}
+    )
     table.overwrite(merged, verified=True)
     return table.read()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,16 +23,21 @@ def read_json_array(spark: SparkSession, uri: str, schema: T.StructType | str |
     """Read files of one or more JSON arrays, one row per element of each array.
 
     A file is read whole by one task, so land many bounded arrays rather than one large
-    one; a file that is not wholly arrays gives no rows.  Without ``schema`` the columns
-    are inferred from each file's first array.  ``recursiveFileLookup`` stops partition
-    discovery from retyping folder values such as years.
+    one; a file that is not wholly arrays gives no rows.  Without ``schema`` the columns are
+    all keys of all elements: the elements are staged as JSON Lines in the session's work
+    folder first, whose reader infers from every line.  ``recursiveFileLookup`` stops
+    partition discovery from retyping folder values such as years.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
+    files = spark.read.option("recursiveFileLookup", True).text(uri, wholetext=True)
+
+    def elements(kind: T.DataType) -> Column:
+        return F.flatten(F.from_json(joined_arrays("value"), T.ArrayType(T.ArrayType(kind))))
+
     if schema is None:
-        schema = reader.option("multiLine", True).json(uri).schema
-    element = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    arrays = F.from_json(joined_arrays("value"), T.ArrayType(T.ArrayType(element)))
-    return reader.text(uri, wholetext=True).select(F.inline(F.flatten(arrays)))
+        staged = storage.work_dir(spark, "array_elements")
+        files.select(F.explode(elements(T.StringType()))).write.text(staged)
+        return spark.read.json(staged)
+    return files.select(F.inline(elements(schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema))))
 
 
 def read_landed_arrays(

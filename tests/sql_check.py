@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["spec_records", "api_responses", "snapshot_docs", "extract_runs", "request_grid", "catalog_loaded"]
+TABLES = ["spec_records", "api_responses", "snapshot_docs", "extract_runs", "request_grid", "catalog_loaded", "spec_sheets"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

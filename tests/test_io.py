@@ -322,3 +322,17 @@ def test_array_files_lose_no_record(spark, tmp_path):
     (tmp_path / "several").mkdir()
     (tmp_path / "several" / "x.json").write_text('[{"a":"1"}]\n[{"a":"2"},{"a":"3"}] []\n[{"a":"4"}]')
     assert sorted(r["a"] for r in read_json_array(spark, str(tmp_path / "several")).collect()) == ["1", "2", "3", "4"]
+
+
+def test_array_files_without_a_schema_keep_every_key(spark, tmp_path):
+    (tmp_path / "one.json").write_text('[{"a":"1"}]\n[{"b":"2"}]')
+    (tmp_path / "two.json").write_text('[{"c":{"d":3}, "a":"x\\ny"}, {}]')
+    got = read_json_array(spark, str(tmp_path))
+    assert got.columns == ["a", "b", "c"]
+    rows = sorted(((r["a"], r["b"], r["c"] and r["c"]["d"]) for r in got.collect()), key=str)
+    assert rows == sorted([("1", None, None), (None, "2", None), ("x\ny", None, 3), (None, None, None)], key=str)
+
+
+def test_many_arrays_in_a_file_take_linear_time(spark, tmp_path):
+    (tmp_path / "many.json").write_text('[{"a":"1"}]\n' * 200_000)
+    assert read_json_array(spark, str(tmp_path), "a string").count() == 200_000
