@@ -37,22 +37,18 @@ def duplicate_report(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     ).withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows"))
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: position, column, type, non_null, nulls, empty.
-
-    All counts come from a single aggregate over the input; the per-column rows are made
-    by ``inline`` on the one result row.
-    """
+def profile_counts(schema: T.StructType) -> list[Column]:
+    """The counts behind a column profile, as aggregates over rows of ``schema``."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    fields = df.schema.fields
-    for i, f in enumerate(fields):
+    for i, f in enumerate(schema.fields):
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count(c).alias(f"_nn{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(c == "").alias(f"_em{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"_em{i}"))
-    counts = df.agg(*aggs)
+        empty = c == "" if isinstance(f.dataType, T.StringType) else F.lit(False)
+        aggs += [F.count(c).alias(f"_nn{i}"), F.count_if(empty).alias(f"_em{i}")]
+    return aggs
+
+
+def profile_of(counts: DataFrame, schema: T.StructType) -> DataFrame:
+    """The column profile from one row of :func:`profile_counts`."""
     structs = [
         F.struct(
             F.lit(i + 1).alias("position"),
@@ -62,11 +58,20 @@ def column_profile(df: DataFrame) -> DataFrame:
             (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
             F.col(f"_em{i}").alias("empty"),
         )
-        for i, f in enumerate(fields)
+        for i, f in enumerate(schema.fields)
     ]
     return counts.select(F.inline(F.array(*structs)))
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: position, column, type, non_null, nulls, empty.
+
+    All counts come from a single aggregate over the input; the per-column rows are made
+    by ``inline`` on the one result row.
+    """
+    return profile_of(df.agg(*profile_counts(df.schema)), df.schema)
+
+
 def first_rows_at(
     df: DataFrame, order_by: Sequence[str | Column], positions: Sequence[int], columns: Sequence[str] | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from specweave.operators import responses as R
 from specweave.schema import (
     CATALOG_COLUMNS,
     NARROW_CONTRACT,
+    WEIGHT_COLUMNS,
     WIDE_COLUMNS,
     WIDE_CONTRACT,
     WIDE_SCHEMA,
@@ -104,21 +105,26 @@ def notebook_load(raw: DataFrame, table: ParquetTable, reports_root: str | None
     """The notebook's load: profile, duplicate report, transform, overwrite, read back.
 
     Reports: the column profile and duplicate report of the raw records, the weight
-    texts that fail to parse and the rejected rows; written to ``reports_root`` when
-    given, before the table is touched.
+    texts that fail to parse and the rejected rows; also written to ``reports_root`` when
+    given.  One pass over the records writes accepted and rejected rows and counts the
+    profile on the way; weight texts are read back from the two columns written.  Only
+    counting duplicates, which compares whole raw records, takes a pass of its own.
     """
     raw41 = raw.select(*[records.column_or_null(raw, c).alias(c) for c in CATALOG_COLUMNS])
+    table.ensure(WIDE_CONTRACT)
+    profile = Observation("profile")
+    counted = raw41.observe(profile, *quality.profile_counts(raw41.schema))
+    rejected = table.overwrite_complete(records.normalize(counted))
+    loaded = table.read()
+    counts = raw.sparkSession.createDataFrame([profile.get])
     reports = {
-        "profile": quality.column_profile(raw41),
+        "profile": quality.profile_of(counts, raw41.schema),
         "duplicates": quality.duplicate_report(raw41),
-        "weight_errors": quality.weight_parse_errors(raw41, key=()),
+        "weight_errors": quality.weight_parse_errors(loaded.select(WEIGHT_COLUMNS).union(rejected.select(WEIGHT_COLUMNS)), key=()),
     }
-    wide = records.normalize(raw41)
-    accepted, rejected = records.require_columns(wide, WIDE_CONTRACT.required, on_error="return")
+    rejected = rejected.withColumn("missing", records.missing_required(rejected))
     keep_reports({**reports, "rejected": rejected}, reports_root)
-    table.ensure(WIDE_CONTRACT)
-    table.overwrite(accepted, verified=True)
-    return LoadResult(table.read(), rejected, reports)
+    return LoadResult(loaded, rejected, reports)
 
 
 @dataclass

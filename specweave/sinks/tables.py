@@ -25,6 +25,8 @@ from specweave import storage
 from specweave.operators.records import RequiredFieldError, column_or_null
 from specweave.schema import Contract
 
+# Where a load written in one pass with its rejected rows keeps the accepted ones.
+ACCEPTED = "accepted=true"
 DEFINITION_SCHEMA = "position int, column string, type string, required boolean"
 
 
@@ -85,7 +87,7 @@ class ParquetTable:
         for name in reversed(storage.list_dirs(self.spark, self.root)):
             if name.startswith(storage.VERSION_PREFIX):
                 path = f"{self.root.rstrip('/')}/{name}"
-                if self._version_paths(path):
+                if self._version_paths(path) or storage.finished(self.spark, path):
                     return path
         return None
 
@@ -97,9 +99,10 @@ class ParquetTable:
         return [base] if base else []
 
     def _loads(self, version: str) -> list[str]:
-        return [
-            f"{version}/{d}" for d in storage.list_dirs(self.spark, version)
-            if d.startswith("load=") and storage.finished(self.spark, f"{version}/{d}")
+        names = storage.list_dirs(self.spark, version)
+        first = [f"{version}/{ACCEPTED}"] if ACCEPTED in names and storage.finished(self.spark, version) else []
+        return first + [
+            f"{version}/{d}" for d in names if d.startswith("load=") and storage.finished(self.spark, f"{version}/{d}")
         ]
 
     def read(self) -> DataFrame:
@@ -154,6 +157,20 @@ class ParquetTable:
         rows = self._stamped(df, load_id) if stamp else df
         return self._write_load(self._conformed(rows, verified), storage.new_version(self.root), load_id)
 
+    def overwrite_complete(self, df: DataFrame) -> DataFrame:
+        """Replace the contents with the rows that hold all required columns, in one pass.
+
+        The other rows are written beside the load, never read with the table, and returned.
+        """
+        schema, required = self.schema()
+        version = storage.new_version(self.root)
+        complete = F.forall(F.array(*[F.col(c).isNotNull() for c in required]), lambda x: x)
+        self._conformed(df, verified=True).withColumn("accepted", complete).write.partitionBy("accepted").parquet(version)
+        rejected = f"{version}/accepted=false"
+        if not storage.exists(self.spark, rejected):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(rejected)
+
     def append(self, df: DataFrame, stamp: bool = True, not_before=None, verified: bool = False) -> str:
         """Add rows as a new load with a fresh ``load_id`` and ``loaded_at``.
 

@@ -47,6 +47,43 @@ def test_notebook_load_twice_same_rows(spark, tables):
     assert result.reports["profile"].count() == 41
 
 
+def test_notebook_load_reads_its_input_once_beside_the_duplicate_count(spark, tables):
+    raw, read = _spec(spark, tables), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = fresh_table(spark)
+    reports = tempfile.mkdtemp(prefix="specweave-reports-")
+    result = etl.notebook_load(raw.mapInArrow(counted, raw.schema), table, f"{reports}/run")
+    n = raw.count()
+    assert read.value == 2 * n
+    assert result.loaded.count() + result.rejected.count() == n and not result.rejected.isEmpty()
+    assert result.rejected.filter("size(missing) = 0").isEmpty() and read.value == 2 * n
+
+    from specweave.operators import quality, records
+    raw41 = raw.select(WIDE_COLUMNS[:41])
+    for name, want in {
+        "profile": quality.column_profile(raw41), "weight_errors": quality.weight_parse_errors(raw41, key=()),
+        "rejected": records.split_required(records.normalize(raw))[1],
+    }.items():
+        assert sorted(map(str, spark.read.parquet(f"{reports}/run/{name}").collect())) == sorted(map(str, want.collect()))
+
+
+def test_loading_only_incomplete_rows_empties_the_table(spark, tables):
+    table = fresh_table(spark)
+    assert etl.notebook_load(_spec(spark, tables), table).loaded.count() > 0
+    incomplete = _spec(spark, tables).filter("make IS NULL")
+    result = etl.notebook_load(incomplete, table)
+    assert table.read().isEmpty() and result.rejected.count() == incomplete.count()
+    loaded = etl.run_etl(_spec(spark, tables), table).loaded.count()
+    os.makedirs(os.path.join(table.current_version(), "load=99"))  # an append that never finished
+    table.append(table.read().limit(5), stamp=False)
+    assert loaded > 0 and table.read().count() == loaded + 5
+
+
 def test_workflow_matches_python_reading(spark, tables):
     docs = pq.read_table(os.path.join(tables, "snapshot_docs.parquet")).to_pylist()
     want = 0
