@@ -83,7 +83,7 @@ def measure_value(c: str | Column, unit: str) -> Column:
     """Number written before ``unit`` at the start of the trimmed text, as a double.
 
     The text must begin with a decimal number, one space and the (case-sensitive) unit
-    token, e.g. "198.8 ccm (12.13 cubic inches)" gives 198.8 for unit "ccm".  Anything
+    token, e.g. "412.5 ccm (25.17 cubic inches)" gives 412.5 for unit "ccm".  Anything
     else gives NULL.
     """
     pattern = r"^\s*(" + DECIMAL_PATTERN + r") " + _quote(unit)

@@ -47,19 +47,19 @@ def test_weight_kg_is_nearest_float(spark):
 
 def test_measure_value(spark):
     cases = [
-        ("198.8 ccm (12.13 cubic inches)", "ccm", 198.8),
-        ("15.0 HP (10.9  kW)) @ 8000 RPM", "HP", 15.0),
+        ("412.5 ccm (25.17 cubic inches)", "ccm", 412.5),
+        ("37.5 HP (28.0  kW)) @ 6400 RPM", "HP", 37.5),
         ("100.0 km/h (62.1 mph)", "km/h", 100.0),
-        ("1080 mm (42.5 inches)", "mm", 1080.0),
-        ("1080mm", "mm", None), ("about 1080 mm", "mm", None), ("15 hp", "HP", None), (None, "mm", None),
+        ("815 mm (32.1 inches)", "mm", 815.0),
+        ("815mm", "mm", None), ("about 815 mm", "mm", None), ("15 hp", "HP", None), (None, "mm", None),
     ]
     for text, unit, want in cases:
         assert _one(spark, [text], lambda c: parse.measure_value(c, unit)) == [want]
 
 
 def test_normal_text(spark):
-    got = _one(spark, ["  Sirius   190 ", "ÉLEX\t250", "a"], parse.normal_text)
-    assert got == ["sirius 190", "élex 250", "a"]
+    got = _one(spark, ["  Lark   410 ", "ÉLEX\t250", "a"], parse.normal_text)
+    assert got == ["lark 410", "élex 250", "a"]
 
 
 BODIES = [

@@ -216,7 +216,7 @@ def test_read_json_array_files(spark):
 def test_request_grid_and_union(spark):
     from specweave.operators import responses, runs
 
-    makes = spark.createDataFrame([("Motomel",), ("Zanella",)], "make string")
+    makes = spark.createDataFrame([("Orvane",), ("Tarn",)], "make string")
     years = spark.range(2015, 2023).selectExpr("CAST(id AS INT) AS year")
     assert runs.request_grid(makes, years).count() == 16
     a = spark.createDataFrame([(1, "x")], "id int, a string")

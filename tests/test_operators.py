@@ -33,7 +33,7 @@ def test_conform_sample_to_narrow(spark):
 
 
 def test_conform_adds_missing_columns(spark):
-    df = spark.createDataFrame([("Motomel", "x")], "make string, extra string")
+    df = spark.createDataFrame([("Orvane", "x")], "make string, extra string")
     out = records.conform(df, NARROW_TEXT_CONTRACT)
     assert out.columns == NARROW_COLUMNS and out.first()["model"] is None
 

@@ -198,7 +198,7 @@ BROKEN = {"Broken": (500, "Internal Server Error"), "Odd": (200, "[1, 2]")}
 
 
 def _api_grid(spark):
-    return spark.createDataFrame([(m, y) for m in ["Motomel", "Broken", "Odd"] for y in (2021, 2022)], "make string, year int")
+    return spark.createDataFrame([(m, y) for m in ["Orvane", "Broken", "Odd"] for y in (2021, 2022)], "make string, year int")
 
 
 def test_api_to_table_completes_a_snapshot_before_reusing_it(spark):
