@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,11 +28,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-TOKEN = re.compile(
-    r"""(?P<string>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')"""
-    r"""|(?P<assign>:=|=>|[=:])|(?P<plus>\+)|(?P<name>[^\W\d][\w.-]*)|(?P<bare>[^\s"'=:+,;(){}\[\]]+)"""
+# Strings in either kind of quotes; what else lines are made of.
+STRINGS = {'"': r'''"(?:[^"\\\n]|\\.)*+"''', "'": r"""'(?:[^'\\\n]|\\.)*+'"""}
+OTHERS = (
+    r"""|(?P<quote>["'])|(?P<assign>:=|=>|[=:])|(?P<plus>\+)|(?P<name>[^\W\d][\w.-]*)|(?P<bare>[^\s"'=:+,;(){}\[\]]+)"""
     r"""|(?P<end>[\n,;(){}\[\]])"""
 )
+TOKENS = {
+    quotes: re.compile(f"(?P<string>{'|'.join(STRINGS[q] for q in quotes) or '(?!)'}){OTHERS}") for quotes in ("\"'", '"', "'", "")
+}
 ASSIGNING = re.compile(r"[=:]")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # How much a part of a name says that its value is secret.
@@ -70,10 +76,29 @@ def _assigning_lines(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _tokens(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of the tokens of a line.
+
+    Where a quote opens no string, all later ones of its kind in the line are escaped and
+    open none either, so they are not tried again.
+    """
+    found, quotes = [], "\"'"
+    while start < end:
+        for m in TOKENS[quotes].finditer(text, start, end):
+            if m.lastgroup == "quote" and m[0] in quotes:
+                quotes, start = quotes.replace(m[0], ""), m.end()
+                break
+            if m.lastgroup != "quote":
+                found.append((m.lastgroup, m.start(), m.end()))
+        else:
+            break
+    return found
+
+
 def assignments(text: str) -> Iterator[tuple[str, list[str], list[tuple[int, int]]]]:
     """(name, names it is set from, spans of literals it is set from)."""
     for line in _assigning_lines(text):
-        tokens = [(m.lastgroup, m.start(), m.end()) for m in TOKEN.finditer(text, *line)]
+        tokens = _tokens(text, *line)
         for k in range(1, len(tokens) - 1):
             before = tokens[k - 1]
             if tokens[k][0] != "assign" or before[0] not in ("name", "string"):
@@ -144,7 +169,8 @@ def scan_text(text: str | None) -> tuple[int, int, int, str, str]:
     text = text or ""
     base = base_spans(text)
     found = [kind for _, kind, _ in base]
-    more = [s for s in literal_spans(text) if not any(a <= s[0] and s[2] <= b for a, _, b in base)]
+    starts, ends = [a for a, _, _ in base], [0, *accumulate((b for _, _, b in base), max)]
+    more = [s for s in literal_spans(text) if ends[bisect_right(starts, s[0])] < s[2]]  # in no base span
     digest = hashlib.sha256(_joined(base).encode()).hexdigest()
     return found.count(0), found.count(1), found.count(2), digest, _joined(sorted(base + more))
 
