@@ -33,12 +33,12 @@ FOLD = str.maketrans(FULL_WIDTH | LOOKALIKES | INVISIBLE)
 BETWEEN = re.compile(r"[\W_]+")
 
 PREFIX_CHARS = range(4, 10)
-LEAST_USES = 20
 LEAST_WEIGHT = 1.2
+#: How sure an entry or exception must be: a log-likelihood ratio that chance alone
+#: exceeds for about one word in 5,000, however many documents are labelled.
+LEAST_EVIDENCE = 14.0
 #: A longer entry replaces a shorter one when it keeps this share of its toxic uses.
 KEPT_USES = 0.95
-#: Uses of one word in one document beyond this many add nothing when learning.
-USES_PER_DOCUMENT = 3
 
 
 def fold(text: str | None) -> str:
@@ -87,18 +87,16 @@ class ToxicityModel:
 
 
 def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (text, toxic) -> (entry, toxic, uses) summed for each batch."""
+    """Rows (text, toxic) -> (entry, toxic, uses): the documents of each batch that use an
+    entry, and their words under the empty entry."""
     for batch in batches:
         uses: tuple[Counter, Counter] = (Counter(), Counter())
         for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-            words = Counter(fold(text.as_py()).split())
-            uses[toxic][""] += words.total()
-            for word, n in words.items():
-                n = min(n, USES_PER_DOCUMENT)
-                uses[toxic][f" {word} "] += n
-                for size in PREFIX_CHARS:
-                    if size <= len(word):
-                        uses[toxic][f" {word[:size]}"] += n
+            words = fold(text.as_py()).split()
+            uses[toxic][""] += len(words)
+            entries = {f" {word} " for word in words}
+            entries |= {entry[: size + 1] for entry in entries for size in PREFIX_CHARS if size <= len(entry) - 2}
+            uses[toxic].update(entries)
         for toxic, counted in enumerate(uses):
             yield pa.RecordBatch.from_pydict(
                 {"entry": list(counted), "toxic": [toxic] * len(counted), "uses": list(counted.values())},
@@ -106,6 +104,13 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _evidence(more: str, fewer: str, share: float) -> F.Column:
+    """The log-likelihood ratio of a column ``more`` that holds this many of both columns'
+    uses, where its ``share`` of all words would be expected."""
+    part = lambda n, expected: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col(more) + F.col(fewer)) * expected))).otherwise(0)
+    return 2 * (part(more, share) + part(fewer, 1 - share))
+
+
 def _choose_entries(counts: dict[str, tuple[int, int]], clean_words: int, toxic_words: int) -> dict[str, float]:
     """Entries with their weights; no entry begins with another one."""
     longer: dict[str, int] = {}
@@ -157,10 +162,11 @@ def _fit_curve(density: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(weights[0])), float(weights[1])
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", most_entries: int = 20_000) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """A model from rows with a text and a label (0 or 1); rows without a label are left
-    out.  Only counts of at most ``most_entries`` candidate entries reach the driver, the
-    most used ones first.  Without toxic rows every score is 0, without clean ones 1."""
+    out.  The driver receives the entries that the labelled rows give evidence for and a
+    number for each row, so the caller bounds the rows (see ``labelled_sample``).  Without
+    toxic rows every score is 0, without clean ones 1."""
     checkpoint_dir(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).filter(
         "toxic IN (0, 1)"
@@ -176,14 +182,17 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
     clean_words, toxic_words = (total["clean"], total["bad"]) if total else (0, 0)
     if not clean_words or not toxic_words:
         return ToxicityModel({}, offset=500.0 if toxic_words else -500.0)
+    share = toxic_words / (clean_words + toxic_words)
     ratio = math.exp(LEAST_WEIGHT) * toxic_words / clean_words
-    likely = uses.filter((F.col("entry") != "") & (F.col("bad") >= LEAST_USES) & (F.col("bad") >= F.col("clean") * ratio))
-    counts = {r["entry"]: (r["clean"], r["bad"]) for r in likely.orderBy(F.desc("bad"), "entry").limit(most_entries).collect()}
-    model = ToxicityModel(_choose_entries(counts, clean_words, toxic_words))
+    likely = uses.filter((F.col("entry") != "") & (F.col("bad") >= F.col("clean") * ratio)).filter(
+        _evidence("bad", "clean", share) >= LEAST_EVIDENCE
+    )
+    model = ToxicityModel(_choose_entries({r["entry"]: (r["clean"], r["bad"]) for r in likely.collect()}, clean_words, toxic_words))
 
-    harmless = per_entry(rows.mapInArrow(_phrases(model), schema)).filter("clean >= 5 AND clean > 2 * bad")
-    phrases = harmless.orderBy(F.desc("clean"), "entry").limit(most_entries).collect()
-    model.exceptions = frozenset(r["entry"] for r in phrases)
+    phrases = per_entry(rows.mapInArrow(_phrases(model), schema)).filter("clean > 2 * bad").filter(
+        _evidence("clean", "bad", 0.5) >= LEAST_EVIDENCE
+    )
+    model.exceptions = frozenset(r["entry"] for r in phrases.collect())
 
     seen = rows.select("text", "toxic").mapInArrow(_densities(model, 1), "toxic int, density double").toPandas()
     model.slope, model.offset = _fit_curve(seen["density"].to_numpy(), seen["toxic"].to_numpy())
@@ -203,13 +212,13 @@ def _densities(model: ToxicityModel, kept: int):
     return compute
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` with its text and a column ``score`` (0 to 1) in place of any it had.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
+    """``docs`` with its text and a column ``score`` (0 to 1) in place of any of that name.
 
     The whole text counts.  NULL and empty texts are scored like texts without a match.
     """
-    kept = docs.drop("score")
-    schema = kept.withColumn("score", F.lit(0.0)).schema
+    kept = docs.drop(score)
+    schema = kept.withColumn(score, F.lit(0.0)).schema
     place = kept.columns.index(text)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
