@@ -14,16 +14,23 @@ from specweave.sources.tables import load
 from specweave.storage import work_dir
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A column name that the documents do not use: longer than any of theirs."""
+    return max(docs.columns, key=len) + "_"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones does not find toxic."""
     model = toxicity.learn_toxicity(toxicity.labelled_sample(docs, load(spark, sf_dir, "labels")))
-    return toxicity.score_toxicity(docs, model).filter("score < 0.5").drop("score")
+    score = _free_name(docs)
+    return toxicity.score_toxicity(docs, model, score=score).filter(F.col(score) < 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that resemble a line of an earlier document or place."""
-    cleaned = lines.drop_repeated_lines(docs)
-    changed = F.when(F.col("removed_lines") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    removed = _free_name(docs)
+    cleaned = lines.drop_repeated_lines(docs, removed=removed)
+    changed = F.when(F.col(removed) > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", changed.cast("long")).select(docs.columns)
 
 

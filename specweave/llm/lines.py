@@ -4,7 +4,9 @@ A line's set is its word shingles.  A line goes when an earlier line, by documen
 place, has a Jaccard similarity of at least the threshold to it; equal lines are settled
 first by their hash.  For the others, each line's shingles are ordered from rare to
 common.  Two similar lines must then share one of their first few shingles, so only
-those are joined, under the bounds that line lengths and shingle positions set.
+those are joined, under the bounds that line lengths and shingle positions set.  How many
+come into question depends on both lengths: lines of a template that differ in a word or
+more than the threshold allows have only shingles of their own there, and never meet.
 
 Many variants of one line would meet in one shingle.  They are first compared with the
 most copied line of that shingle, which settles nearly all of them; only lines still
@@ -18,6 +20,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specweave.llm.stages import written
 from specweave.storage import checkpoint_dir
 
 #: Shingles are counted in this many classes, which is enough to tell common ones apart
@@ -25,11 +28,6 @@ from specweave.storage import checkpoint_dir
 RARITY_CLASSES = 1 << 16
 
 
-#: A table of at most this many small rows is sent to all workers, instead of moving
-#: every text to meet it; larger ones are joined by a shuffle.
-SENT_ROWS = 1_000_000
-
-
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, line, content) of every line of the documents with an id."""
     return docs.filter(F.col(doc_id).isNotNull()).select(
@@ -49,39 +47,76 @@ def _shingled(lines: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _commonness(lines: DataFrame) -> F.Column:
-    """A byte for each class of shingles, larger the more shingles the class has."""
-    # Without the outer form, a filter on the array would be pushed below the splitting
-    # into words and split a line again for each of its words.
-    counts = lines.select(F.explode_outer("shingles").alias("s")).groupBy(
-        F.pmod("s", F.lit(RARITY_CLASSES)).alias("id")
+def _levels(shingles: DataFrame) -> F.Column:
+    """A number for each class of shingles, larger the more shingles the class has."""
+    counts = shingles.select(F.explode_outer("shingles").alias("s")).filter("s IS NOT NULL").groupBy(
+        F.col("s").bitwiseAND(RARITY_CLASSES - 1).alias("id")
     ).count()
-    levels = bytearray(RARITY_CLASSES)
+    levels = [0] * RARITY_CLASSES
     for row in counts.collect():
-        levels[row["id"]] = min(255, round(8 * math.log2(row["count"] + 1)))
-    return F.lit(bytes(levels))
+        levels[row["id"]] = round(8 * math.log2(row["count"] + 1))
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
 
 
 def _short(shingle: F.Column) -> F.Column:
-    """A shingle's hash in half the bytes, for finding candidates only."""
-    return F.pmod(shingle, F.lit((1 << 31) - 1)).cast("int")
+    """The first 31 bits of a shingle's hash, for finding candidates only."""
+    return F.shiftrightunsigned(shingle, 33).cast("int")
+
+
+def _prefix(levels: F.Column, least: float) -> F.Column:
+    """The shingles, rarest first, of which a line must share one with any similar line."""
+    order = lambda s: F.coalesce(F.get(levels, s.bitwiseAND(RARITY_CLASSES - 1)), F.lit(0)).cast("long") * (1 << 32) + s
+    ranked = F.sort_array(F.transform("shingles", order))
+    size = F.col("n") - F.ceil(F.col("n") * least - 1e-9).cast("int") + 1
+    return F.transform(F.slice(ranked, 1, size), lambda x: x.bitwiseAND((1 << 31) - 1).cast("int"))
 
 
 def _possible(least: float) -> F.Column:
-    """Whether the lengths of two lines and the places of a shingle that they share leave
-    room for the similarity."""
-    fewer, more = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
-    shared = F.least("a_at", "b_at") + F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
-    return (fewer >= least * more - 1e-9) & (shared >= least / (1 + least) * (fewer + more) - 1e-9)
+    """Whether two lines can be similar if the shingle at these places is the first that
+    they share: all others that they share then come later in both."""
+    shared = F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
+    return shared >= least / (1 + least) * (F.col("a_n") + F.col("b_n")) - 1e-9
+
+
+def _candidates(distinct: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Lines to compare with the most copied line that they meet, as pairs (a, b), and all
+    meetings of lines in a shingle of their prefixes."""
+    entries = distinct.select("id", "n", "copies", "doc_id", "line", F.posexplode("prefix").alias("at", "shingle")).withColumn(
+        # A line meets longer ones in fewer shingles than shorter ones.
+        "leads", F.col("n") - F.col("at") >= 2 * least / (1 + least) * F.col("n") - 1e-9
+    )
+    hubs = entries.groupBy("shingle").agg(
+        F.count("*").alias("members"), F.max("leads").alias("led"),
+        F.min(F.struct(-F.col("copies"), "doc_id", "line", "id", "n", "at")).alias("hub"),
+    ).filter("members > 1 AND led").select(
+        "shingle", "members", F.col("hub.id").alias("hub"), F.col("hub.n").alias("b_n"), F.col("hub.at").alias("b_at")
+    )
+    met = entries.drop("copies").join(hubs, "shingle").checkpoint()
+    to_hub = met.filter("id != hub").withColumnsRenamed({"n": "a_n", "at": "a_at"}).filter(_possible(least))
+    return to_hub.select(F.col("id").alias("a"), F.col("hub").alias("b")), met.filter("members > 2").drop("b_n", "b_at")
+
+
+def _open_pairs(met: DataFrame, settled: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of a line a that is not settled and an earlier line b."""
+    side = lambda rows, x: rows.select(
+        "shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("id", "n", "at", "leads")], F.struct("doc_id", "line").alias(f"{x}_place")
+    )
+    others = met.filter("id != hub")
+    late, early = side(others.join(settled, "id", "left_anti"), "a"), side(others, "b")
+    shorter = late.filter("a_leads").join(early, "shingle").filter("a_n <= b_n")
+    longer = late.join(early.filter("b_leads"), "shingle").filter("a_n > b_n")
+    return shorter.unionByName(longer).filter((F.col("b_place") < F.col("a_place")) & _possible(least)).select(
+        F.col("a_id").alias("a"), F.col("b_id").alias("b")
+    )
 
 
 def _similar(pairs: DataFrame, distinct: DataFrame, contents: DataFrame, shingle_words: int, least: float) -> DataFrame:
     """The ids of the later lines of those ``pairs`` (a, b) that are similar enough."""
     pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
+    # Spark knows the size of a written table, and sends it to all workers only if it is small.
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
         distinct.select("id", "doc_id", "line", "h1"), "id"
-    ).checkpoint()
-    wanted = F.broadcast(wanted) if wanted.count() <= SENT_ROWS else wanted
+    ), "compared_lines")
     # A shuffle moves the lines themselves, which take less room than their shingles.
     sets = _shingled(contents.join(wanted, ["doc_id", "line"]), shingle_words).filter(
         F.xxhash64("words") == F.col("h1")
@@ -94,6 +129,24 @@ def _similar(pairs: DataFrame, distinct: DataFrame, contents: DataFrame, shingle
     return both.filter(alike).select(later.alias("id")).distinct().checkpoint()
 
 
+def _distinct_lines(contents: DataFrame, shingle_words: int, least: float) -> tuple[DataFrame, DataFrame]:
+    """All lines with words by the hashes of their content, and one row for each content:
+    its first place, its number of copies and its prefix."""
+    keyed = written(_shingled(contents, shingle_words).select(
+        "doc_id", "line", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
+        F.size("shingles").alias("n"), F.transform("shingles", _short).alias("shingles"),
+    ), "shingled_lines")
+    first = F.struct("doc_id", "line", "n", _prefix(_levels(keyed), least).alias("prefix"))
+    distinct = (
+        keyed.select("h1", "h2", first.alias("first"))
+        .groupBy("h1", "h2")
+        .agg(F.min("first").alias("first"), F.count("*").alias("copies"))
+        .select("h1", "h2", "copies", "first.*", F.monotonically_increasing_id().alias("id"))
+        .checkpoint()
+    )
+    return keyed.drop("shingles", "n"), distinct
+
+
 def repeated_lines(
     docs: DataFrame, shingle_words: int = 5, least_jaccard: float = 0.8, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -105,66 +158,31 @@ def repeated_lines(
     """
     checkpoint_dir(docs.sparkSession)
     contents = _lines(docs, doc_id, text)
-    lines = _shingled(contents, shingle_words)
-    keyed = lines.select(
-        "doc_id", "line", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"), "shingles"
-    )
-    n = F.size("shingles")
-    levels = _commonness(lines)
-    level = lambda s: F.substring(levels, F.pmod(s, F.lit(RARITY_CLASSES)).cast("int") + 1, F.lit(1))
-    ranked = F.sort_array(F.transform("shingles", lambda s: F.struct(level(s), s.alias("s"))))
-    prefix = F.transform(F.slice(ranked, 1, n - F.ceil(n * least_jaccard - 1e-9).cast("int") + 1), lambda x: _short(x["s"]))
-    distinct = (
-        keyed.select("h1", "h2", F.struct("doc_id", "line", n.alias("n"), prefix.alias("prefix")).alias("first"))
-        .groupBy("h1", "h2")
-        .agg(F.min("first").alias("first"), F.count("*").alias("copies"))
-        .select("h1", "h2", "copies", "first.*", F.monotonically_increasing_id().alias("id"))
-        .checkpoint()
-    )
+    keyed, distinct = _distinct_lines(contents, shingle_words, least_jaccard)
     firsts = distinct.filter("copies > 1").select("h1", "h2", F.struct("doc_id", "line").alias("first"))
-    equal = keyed.drop("shingles").join(firsts, ["h1", "h2"]).filter(
-        F.struct("doc_id", "line") != F.col("first")
-    ).select("doc_id", "line")
+    equal = keyed.join(firsts, ["h1", "h2"]).filter(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
 
-    entries = distinct.select("id", "copies", F.explode("prefix").alias("shingle"))
-    hubs = entries.groupBy("shingle").agg(
-        F.count("*").alias("members"), F.max_by("id", "copies").alias("hub")
-    ).filter("members > 1").checkpoint()
-    at = lambda prefix: F.array_position(prefix, F.col("shingle")) - 1
-    met = entries.drop("copies").join(hubs, "shingle").join(
-        distinct.select("id", "n", "prefix", F.struct("doc_id", "line").alias("place")), "id"
-    ).select("shingle", "members", "hub", "id", "n", at("prefix").alias("at"), "place").checkpoint()
-
-    late = met.select("shingle", "members", "hub", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "at", "place")])
-    hub = distinct.select(F.col("id").alias("hub"), F.col("n").alias("b_n"), "prefix")
-    to_hub = late.filter("a_id != hub").join(hub, "hub").withColumn("b_at", at("prefix")).filter(_possible(least_jaccard))
-    settled = _similar(
-        to_hub.select(F.col("a_id").alias("a"), F.col("hub").alias("b")), distinct, contents, shingle_words, least_jaccard
-    )
-    early = met.filter("members > 2").select("shingle", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "at", "place")])
-    rest = late.filter("members > 2").join(settled, F.col("a_id") == F.col("id"), "left_anti").join(early, "shingle").filter(
-        (F.col("b_place") < F.col("a_place")) & (F.col("b_id") != F.col("hub")) & _possible(least_jaccard)
-    )
-    near = settled.unionByName(_similar(
-        rest.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), distinct, contents, shingle_words, least_jaccard
-    ))
+    to_hub, met = _candidates(distinct, least_jaccard)
+    settled = _similar(to_hub, distinct, contents, shingle_words, least_jaccard)
+    rest = _open_pairs(met, settled, least_jaccard)
+    near = settled.unionByName(_similar(rest, distinct, contents, shingle_words, least_jaccard))
     return equal.unionByName(near.join(distinct, "id").select("doc_id", "line")).distinct()
 
 
 def drop_repeated_lines(
-    docs: DataFrame, shingle_words: int = 5, least_jaccard: float = 0.8, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, shingle_words: int = 5, least_jaccard: float = 0.8, doc_id: str = "doc_id", text: str = "text",
+    removed: str = "removed_lines",
 ) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one, and a column
-    ``removed_lines`` with their number.  Texts without such lines, NULL ones included,
+    """``docs`` without the lines that repeat an earlier one, and a column ``removed``
+    with their number, in place of any of that name.  Texts without such lines, NULL ones included,
     stay as they are, and a text may become empty."""
-    gone = repeated_lines(docs, shingle_words, least_jaccard, doc_id, text).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set("line").alias("_gone")
-    ).checkpoint()
-    removed = gone.agg(F.coalesce(F.sum(F.size("_gone")), F.lit(0))).first()[0]
-    gone = F.broadcast(gone) if removed <= SENT_ROWS else gone
-    left = F.filter(F.split(F.col(text), "\n"), lambda _, k: ~F.array_contains("_gone", k))
-    rows = docs.drop("removed_lines").join(gone, F.col(doc_id) == F.col("_id"), "left")
-    return rows.withColumns({
-        text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")),
-        "removed_lines": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long"),
-    }).drop("_id", "_gone")
+    lines = repeated_lines(docs, shingle_words, least_jaccard, doc_id, text)
+    gone = written(lines.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("lines")), "repeated_lines")
+    # The document is one column here, so that no name of its own can clash.
+    rows = docs.select(F.struct("*").alias("doc")).join(gone, F.col(f"doc.{doc_id}") == F.col("of"), "left")
+    content = F.col(f"doc.{text}")
+    left = F.filter(F.split(content, "\n"), lambda _, k: ~F.array_contains("lines", k))
+    kept = {c: F.col(f"doc.`{c}`") for c in docs.columns if c != removed}
+    kept[text] = F.when(F.col("lines").isNull(), content).otherwise(F.array_join(left, "\n"))
+    number = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("long")
+    return rows.select(*[value.alias(name) for name, value in kept.items()], number.alias(removed))

@@ -166,4 +166,5 @@ def drop_near_duplicates(
     later = groups.filter(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias("_later")).distinct()
     kept = docs.join(later, docs[doc_id] == later["_later"], "left_anti")
     same = Window.partitionBy(doc_id, F.xxhash64(text)).orderBy(F.lit(0))
-    return kept.withColumn("_copy", F.row_number().over(same)).filter("_copy = 1").drop("_copy")
+    copy = max(docs.columns, key=len) + "_copy"  # longer than any name in use
+    return kept.withColumn(copy, F.row_number().over(same)).filter(F.col(copy) == 1).drop(copy)
