@@ -79,21 +79,21 @@ def _possible(least: float) -> F.Column:
 
 
 def _candidates(distinct: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
-    """Lines to compare with the most copied line that they meet, as pairs (a, b), and all
+    """Pairs (a, b) of a line and the most copied line that it meets, and all other
     meetings of lines in a shingle of their prefixes."""
-    entries = distinct.select("id", "n", "copies", "doc_id", "line", F.posexplode("prefix").alias("at", "shingle")).withColumn(
+    entries = distinct.select("id", "n", F.posexplode("prefix").alias("at", "shingle")).withColumn(
         # A line meets longer ones in fewer shingles than shorter ones.
         "leads", F.col("n") - F.col("at") >= 2 * least / (1 + least) * F.col("n") - 1e-9
     )
-    hubs = entries.groupBy("shingle").agg(
-        F.count("*").alias("members"), F.max("leads").alias("led"),
-        F.min(F.struct(-F.col("copies"), "doc_id", "line", "id", "n", "at")).alias("hub"),
-    ).filter("members > 1 AND led").select(
-        "shingle", "members", F.col("hub.id").alias("hub"), F.col("hub.n").alias("b_n"), F.col("hub.at").alias("b_at")
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.max("leads").alias("led")).filter("members > 1 AND led")
+    places = distinct.select("id", "copies", "doc_id", "line")
+    met = written(entries.join(shared.drop("led"), "shingle").join(places, "id"), "shared_shingles")
+    hubs = met.groupBy("shingle").agg(F.min(F.struct(-F.col("copies"), "doc_id", "line", "id", "n", "at")).alias("hub")).select(
+        "shingle", F.col("hub.id").alias("hub"), F.col("hub.n").alias("b_n"), F.col("hub.at").alias("b_at")
     )
-    met = entries.drop("copies").join(hubs, "shingle").checkpoint()
-    to_hub = met.filter("id != hub").withColumnsRenamed({"n": "a_n", "at": "a_at"}).filter(_possible(least))
-    return to_hub.select(F.col("id").alias("a"), F.col("hub").alias("b")), met.filter("members > 2").drop("b_n", "b_at")
+    others = met.drop("copies").join(hubs, "shingle").filter("id != hub")
+    to_hub = others.withColumnsRenamed({"n": "a_n", "at": "a_at"}).filter(_possible(least))
+    return to_hub.select(F.col("id").alias("a"), F.col("hub").alias("b")), others.filter("members > 2")
 
 
 def _open_pairs(met: DataFrame, settled: DataFrame, least: float) -> DataFrame:
@@ -101,8 +101,7 @@ def _open_pairs(met: DataFrame, settled: DataFrame, least: float) -> DataFrame:
     side = lambda rows, x: rows.select(
         "shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("id", "n", "at", "leads")], F.struct("doc_id", "line").alias(f"{x}_place")
     )
-    others = met.filter("id != hub")
-    late, early = side(others.join(settled, "id", "left_anti"), "a"), side(others, "b")
+    late, early = side(met.join(settled, "id", "left_anti"), "a"), side(met, "b")
     shorter = late.filter("a_leads").join(early, "shingle").filter("a_n <= b_n")
     longer = late.join(early.filter("b_leads"), "shingle").filter("a_n > b_n")
     return shorter.unionByName(longer).filter((F.col("b_place") < F.col("a_place")) & _possible(least)).select(
@@ -112,7 +111,7 @@ def _open_pairs(met: DataFrame, settled: DataFrame, least: float) -> DataFrame:
 
 def _similar(pairs: DataFrame, distinct: DataFrame, contents: DataFrame, shingle_words: int, least: float) -> DataFrame:
     """The ids of the later lines of those ``pairs`` (a, b) that are similar enough."""
-    pairs = pairs.distinct().checkpoint()
+    pairs = written(pairs.distinct(), "line_pairs")
     # Spark knows the size of a written table, and sends it to all workers only if it is small.
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
         distinct.select("id", "doc_id", "line", "h1"), "id"
@@ -120,7 +119,8 @@ def _similar(pairs: DataFrame, distinct: DataFrame, contents: DataFrame, shingle
     # A shuffle moves the lines themselves, which take less room than their shingles.
     sets = _shingled(contents.join(wanted, ["doc_id", "line"]), shingle_words).filter(
         F.xxhash64("words") == F.col("h1")
-    ).select("id", F.struct("doc_id", "line").alias("place"), "shingles").checkpoint()
+    ).select("id", F.struct("doc_id", "line").alias("place"), "shingles")
+    sets = written(sets, "compared_shingles")
     side = lambda x: sets.select(*[F.col(c).alias(f"{x}{c}") for c in ("id", "place", "shingles")])
     shared = F.size(F.array_intersect("ashingles", "bshingles"))
     both = pairs.join(side("a"), F.col("a") == F.col("aid")).join(side("b"), F.col("b") == F.col("bid"))
@@ -142,9 +142,8 @@ def _distinct_lines(contents: DataFrame, shingle_words: int, least: float) -> tu
         .groupBy("h1", "h2")
         .agg(F.min("first").alias("first"), F.count("*").alias("copies"))
         .select("h1", "h2", "copies", "first.*", F.monotonically_increasing_id().alias("id"))
-        .checkpoint()
     )
-    return keyed.drop("shingles", "n"), distinct
+    return keyed.drop("shingles", "n"), written(distinct, "distinct_lines")
 
 
 def repeated_lines(
