@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from specweave.functions.parse import weight_kg, year_int
 from specweave.jobs.sqltext import WIDE, WIDE_SELECT, kg_sql, measure_sql, year_sql
-from specweave.operators import catalog, history, sheets
+from specweave.operators import catalog, comparable, history, sheets
 from specweave.schema import KG_SUFFIX, WIDE_COLUMNS
 from specweave.plans.etl import keep_reports
 from specweave.sources.tables import load
@@ -348,3 +348,22 @@ SELECT model_id, count(*) AS sheets, sum({" + ".join(f"COALESCE({m}_p <> {m}_f,
        {", ".join(f"median({m}_f) AS {sheets.measure_column(m)}" for m in sheets.MEASURES)}
 FROM f GROUP BY model_id
 """
+
+
+def comparable_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every model, the five models of other makes whose measures are most alike."""
+    return comparable.comparable_models(comparable.model_points(load(spark, tables_dir, "spec_sheets")))
+
+
+COMPARABLE_MODELS_SQL = f"""
+WITH m AS (
+    SELECT model_id, first(make ORDER BY sheet_id) AS make,
+           {", ".join(f"median({v}) FILTER ({v} > 0) AS {m}" for m in comparable.COMPARED for v in [measure_sql(m, sheets.MEASURES[m][0])])}
+    FROM spec_sheets GROUP BY model_id
+), d AS (
+    SELECT a.model_id, b.model_id AS similar_id, {" + ".join(f"abs(ln(a.{m} / b.{m}))" for m in comparable.COMPARED)} AS distance
+    FROM m a JOIN m b ON a.make IS DISTINCT FROM b.make
+)
+SELECT model_id, row_number() OVER (PARTITION BY model_id ORDER BY distance, similar_id)::INT AS rank, similar_id, distance
+FROM d WHERE distance IS NOT NULL QUALIFY rank <= 5
+"""
