@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from specweave.llm.stages import written
 from specweave.storage import checkpoint_dir
 
 
@@ -30,13 +31,20 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    Written as ``max(struct(order..., payload...))`` so it is an ordinary aggregate with a
-    map-side partial step: a hot key is reduced inside each task before the shuffle.
-    Remaining payload columns break ties deterministically.  NULL sorts lowest.
+    The greatest ``order`` of each key is found first, from these columns alone, and only
+    rows that have it are then compared whole: finding a maximum of structs sorts the rows
+    of a task, which takes much memory when they carry a whole record.  Both steps are
+    ordinary aggregates with a map-side partial step: a hot key is reduced inside each task
+    before the shuffle.  Remaining payload columns break ties deterministically.  NULL sorts
+    lowest.
     """
     payload = [c for c in (payload or df.columns) if c not in keys and c not in order]
+    greatest = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_order"))
+    greatest = greatest.select(F.struct(*keys, *[F.col("_order")[c].alias(c) for c in order]).alias("_greatest"))
+    # Spark knows the size of a written table, and sends it to all workers if it is small.
+    first = df.join(written(greatest, "latest_keys"), F.struct(*keys, *order) == F.col("_greatest"), "left_semi")
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    best = first.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in list(order) + payload])
 
 

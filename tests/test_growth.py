@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from specweave.operators import approx
+from specweave.operators import approx, groups
 
 
 def _plan(df) -> str:
@@ -31,3 +31,20 @@ def test_sample_does_not_shuffle_all_records(spark, small_broadcasts):
     sample = approx.stratified_sample(_records(spark), "make", rate=0.01, seed=1)
     assert "SortMergeJoin" not in _plan(sample)
     assert {r["make"]: r["count"] for r in sample.groupBy("make").count().collect()} == {"rare": 1, "common": 450, None: 50}
+
+
+def test_latest_rows_are_found_before_whole_rows_are_compared(spark, small_broadcasts):
+    key = F.col("batch_id") % 100
+    rows = _records(spark).withColumns({"key": F.when(key > 0, key), "at": F.floor(F.col("batch_id") / 200)})
+    latest = groups.latest_per_key(rows, ["key"], ["at", "pos"], ["text"])
+    plan = _plan(latest)
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan
+    # Two rows of each key share the greatest order; the larger text wins.
+    got = {r["key"]: (r["at"], r["text"]) for r in latest.collect()}
+    assert got == {k or None: (249, max(str(49_800 + k) * 20, str(49_900 + k) * 20)) for k in range(100)}
+
+
+def test_latest_row_of_a_key_without_any_order(spark):
+    rows = spark.createDataFrame([("a", None, "x"), ("a", None, "y"), (None, 1, "z")], "k string, t int, p string")
+    got = {r["k"]: (r["t"], r["p"]) for r in groups.latest_per_key(rows, ["k"], ["t"]).collect()}
+    assert got == {"a": (None, "y"), None: (1, "z")}
