@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from specweave.operators import approx, groups
+from specweave.operators import approx, catalog, groups
 
 
 def _plan(df) -> str:
@@ -48,3 +48,15 @@ def test_latest_row_of_a_key_without_any_order(spark):
     rows = spark.createDataFrame([("a", None, "x"), ("a", None, "y"), (None, 1, "z")], "k string, t int, p string")
     got = {r["k"]: (r["t"], r["p"]) for r in groups.latest_per_key(rows, ["k"], ["t"]).collect()}
     assert got == {"a": (None, "y"), None: (1, "z")}
+
+
+def test_snapshot_diff_joins_only_the_latest_rows(spark, small_broadcasts):
+    # Specifications made up for the test.
+    rows = _records(spark).select(F.lit("m").alias("make"), (F.col("batch_id") % 100).cast("string").alias("model"),
+                                  F.lit(2020).alias("year"), "text", "batch_id", "pos")
+    snapshot = rows.withColumn("landed_at", F.col("batch_id"))
+    loaded = rows.filter("model != '5'").select("*", F.col("batch_id").alias("loaded_at"), F.lit(1).alias("load_id"))
+    loaded = loaded.withColumn("text", F.when(F.col("batch_id") == 49_907, "other").otherwise(F.col("text")))
+    diff = catalog.snapshot_diff(snapshot, loaded, ["text"])
+    assert _plan(diff).count("LeftSemi") == 2
+    assert {(r["model"], r["change"]) for r in diff.collect()} == {("5", "added"), ("7", "changed")}
