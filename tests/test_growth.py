@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from specweave.operators import approx, catalog, groups
+from specweave.operators import approx, catalog, groups, learn
 
 
 def _plan(df) -> str:
@@ -60,3 +60,10 @@ def test_snapshot_diff_joins_only_the_latest_rows(spark, small_broadcasts):
     diff = catalog.snapshot_diff(snapshot, loaded, ["text"])
     assert _plan(diff).count("LeftSemi") == 2
     assert {(r["model"], r["change"]) for r in diff.collect()} == {("5", "added"), ("7", "changed")}
+
+
+def test_training_rows_lie_in_few_tasks(spark):
+    rows = spark.range(1000).select(F.col("id").alias("make"), F.col("id").alias("model")).repartition(64)
+    train, held_out = learn._split(rows, 0.2, 7)
+    assert train.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert train.count() + held_out.count() == 1000
