@@ -27,11 +27,18 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def duplicate_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row: total_rows, distinct_rows and duplicate_rows over whole rows.
 
-    One scan and one shuffle: a grouped count over the whole row (with a map-side partial
-    aggregate), then a global sum.  NULLs compare equal, unlike ``count(DISTINCT ...)``.
+    One scan and one shuffle: a grouped count (with a map-side partial aggregate), then a
+    global sum.  Texts are compared by 128 bits of their hashes, so that a task holds a few
+    numbers for each distinct row and not its texts.  NULLs compare equal, unlike
+    ``count(DISTINCT ...)``.
     """
-    groups = distinct_rows(df, columns)
-    return groups.agg(
+    rows = df.select(*(columns or df.columns))
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    # A NULL leaves a hash unchanged, so whether there is one is hashed too.
+    values = [value for c in texts for value in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)]
+    others = [F.col(f"`{c}`") for c in rows.columns if c not in texts]
+    return rows.groupBy(*hashes, *others).agg(F.count(F.lit(1)).alias("copies")).agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     ).withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows"))

@@ -161,11 +161,15 @@ class ParquetTable:
         """Replace the contents with the rows that hold all required columns, in one pass.
 
         The other rows are written beside the load, never read with the table, and returned.
+        Each task keeps a file of both kinds open; with one at a time, it would have to sort
+        its rows by kind first and hold them all in memory.
         """
         schema, required = self.schema()
         version = storage.new_version(self.root)
         complete = F.forall(F.array(*[F.col(c).isNotNull() for c in required]), lambda x: x)
-        self._conformed(df, verified=True).withColumn("accepted", complete).write.partitionBy("accepted").parquet(version)
+        marked = self._conformed(df, verified=True).withColumn("accepted", complete)
+        with storage.setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+            marked.write.partitionBy("accepted").parquet(version)
         rejected = f"{version}/accepted=false"
         if not storage.exists(self.spark, rejected):
             return self.spark.createDataFrame([], schema)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from specweave.operators import approx, catalog, groups, learn
+from specweave.operators import approx, catalog, groups, learn, quality
 
 
 def _plan(df) -> str:
@@ -62,6 +62,13 @@ def test_snapshot_diff_joins_only_the_latest_rows(spark, small_broadcasts):
     assert {(r["model"], r["change"]) for r in diff.collect()} == {("5", "added"), ("7", "changed")}
 
 
+def test_duplicates_are_counted_without_keeping_texts(spark):
+    rows = spark.createDataFrame([("a", None, 1), (None, "a", 1), ("a", None, 2), ("a", None, 1), ("", "a", 1)], "p string, q string, n int")
+    report = quality.duplicate_report(rows)
+    assert tuple(report.first()) == (5, 4, 1)
+    assert "keys=[p#" not in _plan(report)
+
+
 def test_training_rows_lie_in_few_tasks(spark):
     rows = spark.range(1000).select(F.col("id").alias("make"), F.col("id").alias("model")).repartition(64)
     train, held_out = learn._split(rows, 0.2, 7)
