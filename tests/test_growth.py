@@ -44,6 +44,12 @@ def test_latest_rows_are_found_before_whole_rows_are_compared(spark, small_broad
     assert got == {k or None: (249, max(str(49_800 + k) * 20, str(49_900 + k) * 20)) for k in range(100)}
 
 
+def test_latest_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    rows = _records(spark).withColumn("key", F.col("batch_id") % 100)
+    plan = _plan(groups.latest_per_key(rows, ["key"], ["batch_id", "pos"], ["text"]))
+    assert plan.rindex("SortAggregate") < plan.index("Exchange hashpartitioning")
+
+
 def test_latest_row_of_a_key_without_any_order(spark):
     rows = spark.createDataFrame([("a", None, "x"), ("a", None, "y"), (None, 1, "z")], "k string, t int, p string")
     got = {r["k"]: (r["t"], r["p"]) for r in groups.latest_per_key(rows, ["k"], ["t"]).collect()}
