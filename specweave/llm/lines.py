@@ -27,6 +27,9 @@ from specweave.storage import checkpoint_dir
 #: and keeps the table small whatever the number of documents.
 RARITY_CLASSES = 1 << 16
 
+#: Size of the bitmap in which lines to compare are looked up before they are moved (16 MB).
+PLACE_BITS = 1 << 27
+
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, line, content) of every line of the documents with an id."""
@@ -40,9 +43,10 @@ def _shingled(lines: DataFrame, shingle_words: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
     shingle = lambda k: F.xxhash64(*[F.get("words", k + j) for j in range(shingle_words)])
     return (
-        lines.withColumn("words", F.array_remove(F.split(F.lower("content"), r"\s+"), ""))
+        # A filter on the words would split every line twice.
+        lines.filter(F.col("content").rlike(r"\S"))
+        .withColumn("words", F.array_remove(F.split(F.lower("content"), r"\s+"), ""))
         .drop("content")
-        .filter(F.size("words") > 0)
         .withColumn("shingles", F.array_distinct(F.transform(starts, shingle)))
     )
 
@@ -109,6 +113,22 @@ def _open_pairs(met: DataFrame, settled: DataFrame, least: float) -> DataFrame:
     )
 
 
+def _near_places(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``lines`` at the ``places`` (doc_id, line), and few others.
+
+    Each place sets one bit of a bitmap of fixed size.  All workers get the bitmap, so most
+    other lines are left out where they are read, and their texts are never moved.
+    """
+    place = F.xxhash64("doc_id", "line").bitwiseAND(PLACE_BITS - 1)
+    bucket, at = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = places.select(bucket.alias("bucket"), at.alias("at")).repartition("bucket").groupBy("bucket").agg(
+        F.bitmap_construct_agg("at").alias("bits")
+    )
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, at.bitwiseAND(7).cast("int")) == 1
+    return lines.join(F.broadcast(bitmap), (bucket == F.col("bucket")) & marked).select(lines.columns)
+
+
 def _similar(pairs: DataFrame, distinct: DataFrame, contents: DataFrame, shingle_words: int, least: float) -> DataFrame:
     """The ids of the later lines of those ``pairs`` (a, b) that are similar enough."""
     pairs = written(pairs.distinct(), "line_pairs")
@@ -117,7 +137,7 @@ def _similar(pairs: DataFrame, distinct: DataFrame, contents: DataFrame, shingle
         distinct.select("id", "doc_id", "line", "h1"), "id"
     ), "compared_lines")
     # A shuffle moves the lines themselves, which take less room than their shingles.
-    sets = _shingled(contents.join(wanted, ["doc_id", "line"]), shingle_words).filter(
+    sets = _shingled(_near_places(contents, wanted).join(wanted, ["doc_id", "line"]), shingle_words).filter(
         F.xxhash64("words") == F.col("h1")
     ).select("id", F.struct("doc_id", "line").alias("place"), "shingles")
     sets = written(sets, "compared_shingles")

@@ -113,3 +113,13 @@ def test_base_patterns_against_a_plain_reading():
                     want.append((at, kind, end))
                 at = max(end, at + 1)
         assert secrets.base_spans(text) == sorted(want)
+
+
+def test_only_lines_to_compare_are_moved(spark):
+    """Lines at other places are left out before their texts are joined with anything."""
+    docs = spark.createDataFrame([(k, f"first {k}\nsecond {k}\nthird {k}") for k in range(3000)], DOCS)
+    contents = lines._lines(docs, "doc_id", "text")
+    places = contents.filter("doc_id % 30 = 7 AND line = 1").select("doc_id", "line")
+    near = [tuple(r) for r in lines._near_places(contents, places).collect()]
+    assert {(k, 1, f"second {k}") for k in range(7, 3000, 30)} <= set(near)
+    assert len(near) == len(set(near)) < 110
