@@ -35,9 +35,10 @@ def latest_per_key(
     rows that have it are then compared whole: finding a maximum of structs sorts the rows
     of a task, which takes much memory when they carry a whole record.  The first step has a
     map-side partial step, so a hot key is reduced inside each task before the shuffle.  The
-    rows left are dealt by key before they are compared: the latest ones often lie together
-    in a few files, whose tasks would sort them all.  Remaining payload columns break ties
-    deterministically.  NULL sorts lowest.
+    rows left are dealt over all tasks before they are compared: the latest ones often lie
+    together in a few files, whose tasks would sort them all.  Rows of one key from different
+    files may go to different tasks, so a hot key is reduced there before the last shuffle.
+    Remaining payload columns break ties deterministically.  NULL sorts lowest.
     """
     payload = [c for c in (payload or df.columns) if c not in keys and c not in order]
     greatest = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_order"))
@@ -45,7 +46,8 @@ def latest_per_key(
     # Spark knows the size of a written table, and sends it to all workers if it is small.
     first = df.join(written(greatest, "latest_keys"), F.struct(*keys, *order) == F.col("_greatest"), "left_semi")
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
-    best = first.repartition(*keys).groupBy(*keys).agg(F.max(packed).alias("_best"))
+    dealt = first.withColumn("_read_by", F.spark_partition_id()).repartition(*keys, "_read_by")
+    best = dealt.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in list(order) + payload])
 
 

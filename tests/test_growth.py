@@ -44,10 +44,10 @@ def test_latest_rows_are_found_before_whole_rows_are_compared(spark, small_broad
     assert got == {k or None: (249, max(str(49_800 + k) * 20, str(49_900 + k) * 20)) for k in range(100)}
 
 
-def test_latest_rows_are_dealt_by_key_before_they_are_sorted(spark):
+def test_latest_rows_are_dealt_over_all_tasks_before_they_are_sorted(spark):
     rows = _records(spark).withColumn("key", F.col("batch_id") % 100)
     plan = _plan(groups.latest_per_key(rows, ["key"], ["batch_id", "pos"], ["text"]))
-    assert plan.rindex("SortAggregate") < plan.index("Exchange hashpartitioning")
+    assert plan.rindex("SortAggregate") < plan.rindex("Exchange hashpartitioning")
 
 
 def test_latest_row_of_a_key_without_any_order(spark):
