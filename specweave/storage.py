@@ -78,6 +78,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return f"{base.rstrip('/')}/specweave/{sub + '/' if sub else ''}run-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller got from ``work_dir`` in this run."""
+    fs, p = _fs(spark, folder)
+    fs.delete(p, True)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, set from ``spark.checkpoint.dir`` if the
     context has none yet; a temporary folder only in local mode when neither is set."""

@@ -1,9 +1,12 @@
 """Lines made from one template, texts of escaped quotes, and lexicons from few labels."""
 
+import glob
+import os
 import random
 import re
 import time
 
+from specweave import storage
 from specweave.llm import lines, secrets, simhash, toxicity
 
 DOCS = "doc_id long, text string"
@@ -43,6 +46,16 @@ def test_similar_lines_of_many_lengths(spark):
     assert {r.doc_id for r in got.collect()} == want
 
 
+def test_line_removal_leaves_only_its_result(spark):
+    """No table written on the way to the cleaned texts stays on disk."""
+    docs = spark.createDataFrame([(k, f"one two three four five six\nown{k} line") for k in range(9)], DOCS)
+    tables = os.path.join(storage.checkpoint_dir(spark).removeprefix("file:"), "specweave", "*", "run-*")
+    files = lambda: set(glob.glob(tables))
+    before = files()
+    assert [r.text for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()][1] == "own1 line"
+    assert {os.path.basename(os.path.dirname(f)) for f in files() - before} == {"repeated_lines", "lines_by_document"}
+
+
 def test_columns_of_any_name_are_kept(spark):
     docs = spark.createDataFrame([(1, "a b c", 7, 8, 9, 5)], f"{DOCS}, _id int, lines int, _copy int, removed_lines int")
     cleaned = lines.drop_repeated_lines(docs, removed="gone").first()
